@@ -53,9 +53,10 @@ def current_sales(fact: DataFrame, columns: Sequence[str] = SALES_COLUMNS,
     return cur
 
 
-def current_sales_in(fact: DataFrame, years: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """Current lines whose sale year is one of ``years``."""
-    return current_sales(fact, columns).filter(F.col("year").isin(list(years)))
+def current_sales_in(fact: DataFrame, years: Sequence[int] | None, columns: Sequence[str]) -> DataFrame:
+    """Current lines whose sale year is one of ``years`` (all years when None)."""
+    cur = current_sales(fact, columns)
+    return cur if years is None else cur.filter(F.col("year").isin(list(years)))
 
 
 def distinct_postings(actual_opex: DataFrame) -> DataFrame:

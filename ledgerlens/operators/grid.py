@@ -11,6 +11,7 @@ A grid is ``(keys..., budget, actual)``, unique on its keys and unrounded.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,43 +80,80 @@ def align_plan_actual(plan: DataFrame, actual: DataFrame, keys: Sequence[str],
     return grid
 
 
-def revenue_cells(star: Star, years: Sequence[int], missing: str = "zero") -> DataFrame:
+@dataclass
+class ReportInputs:
+    """The four per-cell tables every variance report is computed from, plus labels.
+
+    ``rev_plan``: region_id, year, month, budget, plan_lines.
+    ``rev_actual``: region_id, year, month, actual, lines (current sales).
+    ``opex_plan``: department_id, year, month, budget.
+    ``opex_actual``: department_id, year, month, actual (distinct postings).
+    All four are small (one row per unit-month) whatever the size of the
+    facts, so several reports can share them after one reduction.
+    """
+
+    rev_plan: DataFrame
+    rev_actual: DataFrame
+    opex_plan: DataFrame
+    opex_actual: DataFrame
+    regions: DataFrame
+    departments: DataFrame
+
+    def materialized(self) -> "ReportInputs":
+        """Checkpoint the four cell tables so several reports read one consistent, reduced copy.
+
+        The checkpoint goes to the session's checkpoint directory, a shared
+        folder on a cluster, and cuts the lineage back to the facts.
+        """
+        return replace(self, rev_plan=self.rev_plan.checkpoint(), rev_actual=self.rev_actual.checkpoint(),
+                       opex_plan=self.opex_plan.checkpoint(), opex_actual=self.opex_actual.checkpoint())
+
+
+def report_inputs(star: Star, years: Sequence[int] | None) -> ReportInputs:
+    """Reduce the star to per-cell plans and actuals for ``years``."""
+    return ReportInputs(
+        rev_plan=revenue_plan_cells(star.budget_revenue, years),
+        rev_actual=revenue_actual_cells(star.fact_sales, years),
+        opex_plan=opex_plan_cells(star.budget_opex, years),
+        opex_actual=opex_actual_cells(star.actual_opex, years),
+        regions=star.dim_region.select("region_id", "region_name"),
+        departments=star.dim_department.select("department_id", "department_name", "cost_center"),
+    )
+
+
+def revenue_cells(inputs: ReportInputs, missing: str = "zero") -> DataFrame:
     """Revenue grid by (region_id, year, month), unlabelled."""
-    plan = revenue_plan_cells(star.budget_revenue, years).drop("plan_lines")
-    actual = revenue_actual_cells(star.fact_sales, years).drop("lines")
-    return align_plan_actual(plan, actual, REVENUE_CELL, missing)
+    return align_plan_actual(inputs.rev_plan.drop("plan_lines"), inputs.rev_actual.drop("lines"),
+                             REVENUE_CELL, missing)
 
 
-def revenue_grid(star: Star, years: Sequence[int], missing: str = "zero") -> DataFrame:
+def revenue_grid(inputs: ReportInputs, missing: str = "zero") -> DataFrame:
     """Revenue grid of planned territory-months with a dim_region row.
 
-    Columns: region_id, region_name, year, month, budget, actual.
+    Columns: region_id, year, month, budget, actual, region_name.
     """
-    regions = star.dim_region.select("region_id", "region_name")
-    return revenue_cells(star, years, missing).join(regions, "region_id")
+    return revenue_cells(inputs, missing).join(inputs.regions, "region_id")
 
 
-def opex_cells(star: Star, years: Sequence[int] | None) -> DataFrame:
+def opex_cells(inputs: ReportInputs) -> DataFrame:
     """OpEx grid by (department_id, year, month): cells with plan lines and postings."""
-    return align_plan_actual(opex_plan_cells(star.budget_opex, years),
-                             opex_actual_cells(star.actual_opex, years), OPEX_CELL, "drop")
+    return align_plan_actual(inputs.opex_plan, inputs.opex_actual, OPEX_CELL, "drop")
 
 
-def opex_grid(star: Star, years: Sequence[int] | None) -> DataFrame:
+def opex_grid(inputs: ReportInputs) -> DataFrame:
     """OpEx grid with a dim_department row.
 
-    Columns: department_id, department_name, cost_center, year, month, budget, actual.
+    Columns: department_id, year, month, budget, actual, department_name, cost_center.
     """
-    depts = star.dim_department.select("department_id", "department_name", "cost_center")
-    return opex_cells(star, years).join(depts, "department_id")
+    return opex_cells(inputs).join(inputs.departments, "department_id")
 
 
-def stacked_grids(star: Star, year: int) -> DataFrame:
-    """Revenue and OpEx monthly grids as one list: area, unit, month, budget, actual."""
-    rev = revenue_grid(star, [year]).select(
+def stacked_grids(inputs: ReportInputs) -> DataFrame:
+    """Revenue and OpEx monthly grids as one list: area, unit, year, month, budget, actual."""
+    rev = revenue_grid(inputs).select(
         F.lit("Revenue").alias("area"), F.col("region_name").alias("unit"),
-        "month", "budget", "actual")
-    opx = opex_grid(star, [year]).select(
+        "year", "month", "budget", "actual")
+    opx = opex_grid(inputs).select(
         F.lit("OpEx").alias("area"), F.col("department_name").alias("unit"),
-        "month", "budget", "actual")
+        "year", "month", "budget", "actual")
     return rev.unionByName(opx)

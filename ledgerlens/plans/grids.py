@@ -19,7 +19,7 @@ from ledgerlens.functions import rules as R
 from ledgerlens.functions.calendar import quarter_of
 from ledgerlens.operators.current import current_sales_in
 from ledgerlens.operators.grid import (
-    REVENUE_CELL, align_plan_actual, opex_actual_cells, opex_grid, opex_plan_cells,
+    REVENUE_CELL, align_plan_actual, opex_actual_cells, opex_grid, report_inputs,
     revenue_actual_cells, revenue_cells, revenue_grid, revenue_plan_cells, stacked_grids,
 )
 from ledgerlens.operators.scoring import fixed_heat_score, month_matrix, relative_heat_score
@@ -36,13 +36,13 @@ def actuals_by_grain(spark: SparkSession, root: str, year: int = 2025) -> DataFr
 
 def align_plan_actual_grid(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Every planned (region_id, month) of the year with its actual (0 when no sales)."""
-    grid = revenue_cells(star_scan(spark, root), [year], missing="zero")
+    grid = revenue_cells(report_inputs(star_scan(spark, root), [year]), missing="zero")
     return grid.select("region_id", "month", "budget", "actual")
 
 
 def revenue_grid_flags(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Each territory-month flagged when it misses plan by more than 10 % either way."""
-    grid = revenue_grid(star_scan(spark, root), [year])
+    grid = revenue_grid(report_inputs(star_scan(spark, root), [year]))
     return grid.select(
         "region_name", "month", "budget", "actual", variance().alias("variance"),
         M.ratio_to_plan("actual", "budget").alias("ratio"),
@@ -51,7 +51,7 @@ def revenue_grid_flags(spark: SparkSession, root: str, year: int = 2025) -> Data
 
 def opex_grid_flags(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Each department-month marked OVERSPEND / UNDERSPEND beyond ±5 %."""
-    grid = opex_grid(star_scan(spark, root), [year])
+    grid = opex_grid(report_inputs(star_scan(spark, root), [year]))
     return grid.select(
         "department_name", "month", "budget", "actual", variance().alias("variance"),
         M.ratio_to_plan("actual", "budget").alias("ratio"),
@@ -88,13 +88,14 @@ def kpi_summary(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
 
 def annual_from_monthly(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Full-year territory rows rolled up from the monthly grid (unplanned months excluded)."""
-    yearly = sum_by(revenue_grid(star_scan(spark, root), [year]), ["region_name"])
+    yearly = sum_by(revenue_grid(report_inputs(star_scan(spark, root), [year])), ["region_name"])
     return yearly.withColumn("ratio", M.ratio_to_plan("actual", "budget"))
 
 
 def opex_annual_from_monthly(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Full-year department rows rolled up from the monthly OpEx grid, with cost centre."""
-    yearly = sum_by(opex_grid(star_scan(spark, root), [year]), ["department_name", "cost_center"])
+    grid = opex_grid(report_inputs(star_scan(spark, root), [year]))
+    yearly = sum_by(grid, ["department_name", "cost_center"])
     return yearly.withColumn("ratio", M.ratio_to_plan("actual", "budget"))
 
 
@@ -116,12 +117,12 @@ def top_exceptions_from(cells: DataFrame, k: int = 10) -> DataFrame:
 
 def top_exceptions(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """The ten largest monthly variances across territories and departments, no threshold."""
-    return top_exceptions_from(stacked_grids(star_scan(spark, root), year))
+    return top_exceptions_from(stacked_grids(report_inputs(star_scan(spark, root), [year])))
 
 
 def variance_heatmap(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Territory x month matrix of whole-number variance percent; absent cells NULL."""
-    grid = revenue_grid(star_scan(spark, root), [year])
+    grid = revenue_grid(report_inputs(star_scan(spark, root), [year]))
     cells = grid.select("region_name", "month",
                         M.pct_whole(F.col("actual") - F.col("budget"), "budget").alias("pct"))
     return month_matrix(cells, "region_name", "pct")
@@ -129,7 +130,7 @@ def variance_heatmap(spark: SparkSession, root: str, year: int = 2025) -> DataFr
 
 def opex_variance_heatmap(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Department x month matrix of whole-number OpEx variance percent (positive = overspend)."""
-    grid = opex_grid(star_scan(spark, root), [year])
+    grid = opex_grid(report_inputs(star_scan(spark, root), [year]))
     cells = grid.select("department_name", "month",
                         M.pct_whole(F.col("actual") - F.col("budget"), "budget").alias("pct"))
     return month_matrix(cells, "department_name", "pct")
@@ -145,7 +146,7 @@ def heat_score_fixed_from(cells: DataFrame) -> DataFrame:
 
 def heat_score_fixed(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Fixed-span colour score and RGB colour of every grid cell (reversed for costs)."""
-    return heat_score_fixed_from(stacked_grids(star_scan(spark, root), year))
+    return heat_score_fixed_from(stacked_grids(report_inputs(star_scan(spark, root), [year])))
 
 
 def heat_score_relative_from(cells: DataFrame) -> DataFrame:
@@ -157,12 +158,12 @@ def heat_score_relative_from(cells: DataFrame) -> DataFrame:
 
 def heat_score_relative(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Data-driven colour score: revenue between min/median/max, costs around zero, reversed."""
-    return heat_score_relative_from(stacked_grids(star_scan(spark, root), year))
+    return heat_score_relative_from(stacked_grids(report_inputs(star_scan(spark, root), [year])))
 
 
 def traffic_light(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Red / yellow / green per monthly cell, opposite polarity for revenue and costs."""
-    cells = stacked_grids(star_scan(spark, root), year)
+    cells = stacked_grids(report_inputs(star_scan(spark, root), [year]))
     v, b = F.col("actual") - F.col("budget"), F.col("budget")
     status = F.when(F.col("area") == "Revenue", R.LIGHT_REVENUE.label(v, b)).otherwise(R.LIGHT_OPEX.label(v, b))
     return cells.select("area", "unit", "month", M.change_ratio(v, "budget").alias("ratio"),
@@ -220,7 +221,7 @@ def rollup_levels(grid: DataFrame) -> DataFrame:
 
 def variance_rollup(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Revenue variance at company, territory and territory-month level, percent recomputed per level."""
-    return rollup_levels(revenue_grid(star_scan(spark, root), [year]))
+    return rollup_levels(revenue_grid(report_inputs(star_scan(spark, root), [year])))
 
 
 # Grain-dependent thresholds: tight for totals, wide for single cells.
@@ -229,7 +230,7 @@ GRAIN_THRESHOLDS = {"company": Decimal("0.10"), "region": Decimal("0.10"), "cell
 
 def grain_aware_flags(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Revenue flags whose threshold depends on the level of aggregation."""
-    levels = rollup_levels(revenue_grid(star_scan(spark, root), [year]))
+    levels = rollup_levels(revenue_grid(report_inputs(star_scan(spark, root), [year])))
     threshold = F.lit(None).cast("decimal(4,2)")
     for name, t in GRAIN_THRESHOLDS.items():
         threshold = F.when(F.col("level") == name, F.lit(t)).otherwise(threshold)
@@ -256,7 +257,8 @@ def drill_through(spark: SparkSession, root: str, year: int = 2025,
 def opex_drill_through(spark: SparkSession, root: str, year: int = 2025,
                        department_name: str = "Corporate Services") -> DataFrame:
     """One department's monthly plan-versus-actual rows, selected by exact name."""
-    grid = opex_grid(star_scan(spark, root), [year]).filter(F.col("department_name") == department_name)
+    grid = opex_grid(report_inputs(star_scan(spark, root), [year]))
+    grid = grid.filter(F.col("department_name") == department_name)
     return with_unrounded_variance(grid).select("month", "budget", "actual", "variance", "variance_pct")
 
 
@@ -272,7 +274,8 @@ def monthly_trend(spark: SparkSession, root: str, year: int = 2025) -> DataFrame
 
 def quarterly_variance(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Revenue plan versus actual per territory and quarter."""
-    grid = revenue_grid(star_scan(spark, root), [year]).withColumn("quarter", quarter_of("month"))
+    grid = revenue_grid(report_inputs(star_scan(spark, root), [year]))
+    grid = grid.withColumn("quarter", quarter_of("month"))
     return with_unrounded_variance(sum_by(grid, ["region_name", "quarter"])).select(
         "region_name", "quarter", "budget", "actual", "variance", "variance_pct")
 

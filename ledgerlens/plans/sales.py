@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import money as M
 from ledgerlens.functions.calendar import key_date, key_month, key_year
 from ledgerlens.operators.current import current_customers, current_sales, current_sales_in
-from ledgerlens.operators.grid import REVENUE_CELL, revenue_grid, revenue_plan_cells
+from ledgerlens.operators.grid import REVENUE_CELL, report_inputs, revenue_grid, revenue_plan_cells
 from ledgerlens.operators.ranking import top_k_per_group
 from ledgerlens.plans import duckdb_sql as S
 from ledgerlens.sources.star import star_scan
@@ -173,7 +173,7 @@ def unplanned_actuals(spark: SparkSession, root: str, years: tuple[int, ...] = (
 def cell_noise_diagnostics(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Per revenue cell: lines, buying customers, the largest customer's share, variance percent."""
     star = star_scan(spark, root)
-    grid = revenue_grid(star, [year])
+    grid = revenue_grid(report_inputs(star, [year]))
     cur = current_sales_in(star.fact_sales, [year], ["region_id", "customer_id", "net_revenue"])
     per_customer = cur.groupBy("region_id", "year", "month", "customer_id").agg(
         F.sum("net_revenue").alias("rev"), F.count(F.lit(1)).alias("n"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import money as M
 from ledgerlens.functions.calendar import period, year_month_label
 from ledgerlens.operators.current import current_sales, current_sales_in
-from ledgerlens.operators.grid import opex_grid, revenue_grid, revenue_plan_cells
+from ledgerlens.operators.grid import opex_grid, report_inputs, revenue_grid, revenue_plan_cells
 from ledgerlens.operators.variance import sum_by
 from ledgerlens.plans import duckdb_sql as S
 from ledgerlens.sources.star import star_scan
@@ -22,7 +22,7 @@ from ledgerlens.sources.star import star_scan
 
 def ytd_variance(spark: SparkSession, root: str, years: tuple[int, ...] = (2024, 2025)) -> DataFrame:
     """Year-to-date OpEx budget, actual and percent per department-month, reset each year."""
-    grid = opex_grid(star_scan(spark, root), list(years))
+    grid = opex_grid(report_inputs(star_scan(spark, root), list(years)))
     w = (Window.partitionBy("department_id", "year").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ytd = (grid.withColumn("ytd_budget", M.money(F.sum("budget").over(w)))
@@ -63,7 +63,7 @@ def creep_runs(grid: DataFrame, unit: str, min_months: int = 6, max_step: float
 def creep_detection(spark: SparkSession, root: str, years: tuple[int, ...] = (2024, 2025),
                     min_months: int = 6) -> DataFrame:
     """Departments whose overspend worsens by a small step for at least ``min_months`` periods."""
-    grid = opex_grid(star_scan(spark, root), list(years)).select(
+    grid = opex_grid(report_inputs(star_scan(spark, root), list(years))).select(
         "department_name", "year", "month", "budget", "actual")
     return creep_runs(grid, "department_name", min_months)
 
@@ -71,7 +71,7 @@ def creep_detection(spark: SparkSession, root: str, years: tuple[int, ...] = (20
 def rolling_variance(spark: SparkSession, root: str, years: tuple[int, ...] = (2024, 2025),
                      months: int = 3) -> DataFrame:
     """Trailing three-month revenue variance per territory over calendar periods."""
-    grid = revenue_grid(star_scan(spark, root), list(years)).withColumn("_p", period())
+    grid = revenue_grid(report_inputs(star_scan(spark, root), list(years))).withColumn("_p", period())
     w = Window.partitionBy("region_id").orderBy("_p").rangeBetween(-(months - 1), 0)
     rolled = (grid.withColumn("rolling_budget", M.money(F.sum("budget").over(w)))
               .withColumn("rolling_actual", M.money(F.sum("actual").over(w)))
