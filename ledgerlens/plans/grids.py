@@ -19,7 +19,7 @@ from ledgerlens.functions import rules as R
 from ledgerlens.functions.calendar import quarter_of
 from ledgerlens.operators.current import current_sales_in
 from ledgerlens.operators.grid import (
-    REVENUE_CELL, align_plan_actual, opex_actual_cells, opex_grid, report_inputs,
+    REVENUE_CELL, ReportInputs, align_plan_actual, opex_actual_cells, opex_grid, report_inputs,
     revenue_actual_cells, revenue_cells, revenue_grid, revenue_plan_cells, stacked_grids,
 )
 from ledgerlens.operators.scoring import fixed_heat_score, month_matrix, relative_heat_score
@@ -42,7 +42,11 @@ def align_plan_actual_grid(spark: SparkSession, root: str, year: int = 2025) ->
 
 def revenue_grid_flags(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Each territory-month flagged when it misses plan by more than 10 % either way."""
-    grid = revenue_grid(report_inputs(star_scan(spark, root), [year]))
+    return revenue_grid_flags_from(report_inputs(star_scan(spark, root), [year]))
+
+
+def revenue_grid_flags_from(inputs: ReportInputs) -> DataFrame:
+    grid = revenue_grid(inputs)
     return grid.select(
         "region_name", "month", "budget", "actual", variance().alias("variance"),
         M.ratio_to_plan("actual", "budget").alias("ratio"),
@@ -51,7 +55,11 @@ def revenue_grid_flags(spark: SparkSession, root: str, year: int = 2025) -> Data
 
 def opex_grid_flags(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Each department-month marked OVERSPEND / UNDERSPEND beyond ±5 %."""
-    grid = opex_grid(report_inputs(star_scan(spark, root), [year]))
+    return opex_grid_flags_from(report_inputs(star_scan(spark, root), [year]))
+
+
+def opex_grid_flags_from(inputs: ReportInputs) -> DataFrame:
+    grid = opex_grid(inputs)
     return grid.select(
         "department_name", "month", "budget", "actual", variance().alias("variance"),
         M.ratio_to_plan("actual", "budget").alias("ratio"),
@@ -83,7 +91,8 @@ def kpi_summary_from(rev_flags: DataFrame, opex_flags: DataFrame) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Headline KPIs: revenue and OpEx variance in money and percent, flagged and total cells."""
-    return kpi_summary_from(revenue_grid_flags(spark, root, year), opex_grid_flags(spark, root, year))
+    inputs = report_inputs(star_scan(spark, root), [year])
+    return kpi_summary_from(revenue_grid_flags_from(inputs), opex_grid_flags_from(inputs))
 
 
 def annual_from_monthly(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
@@ -122,7 +131,11 @@ def top_exceptions(spark: SparkSession, root: str, year: int = 2025) -> DataFram
 
 def variance_heatmap(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Territory x month matrix of whole-number variance percent; absent cells NULL."""
-    grid = revenue_grid(report_inputs(star_scan(spark, root), [year]))
+    return variance_heatmap_from(report_inputs(star_scan(spark, root), [year]))
+
+
+def variance_heatmap_from(inputs: ReportInputs) -> DataFrame:
+    grid = revenue_grid(inputs)
     cells = grid.select("region_name", "month",
                         M.pct_whole(F.col("actual") - F.col("budget"), "budget").alias("pct"))
     return month_matrix(cells, "region_name", "pct")
@@ -130,7 +143,11 @@ def variance_heatmap(spark: SparkSession, root: str, year: int = 2025) -> DataFr
 
 def opex_variance_heatmap(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Department x month matrix of whole-number OpEx variance percent (positive = overspend)."""
-    grid = opex_grid(report_inputs(star_scan(spark, root), [year]))
+    return opex_variance_heatmap_from(report_inputs(star_scan(spark, root), [year]))
+
+
+def opex_variance_heatmap_from(inputs: ReportInputs) -> DataFrame:
+    grid = opex_grid(inputs)
     cells = grid.select("department_name", "month",
                         M.pct_whole(F.col("actual") - F.col("budget"), "budget").alias("pct"))
     return month_matrix(cells, "department_name", "pct")

@@ -13,25 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money as M
 from ledgerlens.functions.calendar import key_date, key_month, key_year
+from ledgerlens.functions.labels import clean_segment
 from ledgerlens.operators.current import current_customers, current_sales, current_sales_in
 from ledgerlens.operators.grid import REVENUE_CELL, report_inputs, revenue_grid, revenue_plan_cells
 from ledgerlens.operators.ranking import top_k_per_group
 from ledgerlens.plans import duckdb_sql as S
 from ledgerlens.sources.star import star_scan
 
-# The three customer segments, in their reporting spelling.
-SEGMENTS = ("Enterprise", "SMB", "Consumer")
-
-
-def clean_segment(raw: F.Column, other: F.Column) -> F.Column:
-    """Trim and match a segment label without regard to case; anything else gives ``other``."""
-    key = F.lower(F.trim(raw))
-    out = other
-    for name in reversed(SEGMENTS):
-        out = F.when(key == name.lower(), F.lit(name)).otherwise(out)
-    return out
-
-
 def sales_mix(spark: SparkSession, root: str) -> DataFrame:
     """Territory, channel and product-category shares of each year's revenue.
 
