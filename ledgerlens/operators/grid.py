@@ -99,14 +99,21 @@ class ReportInputs:
     regions: DataFrame
     departments: DataFrame
 
-    def materialized(self) -> "ReportInputs":
-        """Checkpoint the four cell tables so several reports read one consistent, reduced copy.
+    def materialized(self, path: str) -> "ReportInputs":
+        """Write the four cell tables under ``path`` and read them back.
 
-        The checkpoint goes to the session's checkpoint directory, a shared
-        folder on a cluster, and cuts the lineage back to the facts.
+        Several reports then share one consistent, reduced copy, each cell
+        table computed once, and the lineage back to the facts is cut. The
+        path should be in a folder every executor can reach (see
+        ``ledgerlens.sources.workspace``).
         """
-        return replace(self, rev_plan=self.rev_plan.checkpoint(), rev_actual=self.rev_actual.checkpoint(),
-                       opex_plan=self.opex_plan.checkpoint(), opex_actual=self.opex_actual.checkpoint())
+        spark = self.rev_plan.sparkSession
+        out = {}
+        for name in ("rev_plan", "rev_actual", "opex_plan", "opex_actual"):
+            df = getattr(self, name)
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            out[name] = spark.read.schema(df.schema).parquet(f"{path}/{name}")
+        return replace(self, **out)
 
 
 def report_inputs(star: Star, years: Sequence[int] | None) -> ReportInputs:

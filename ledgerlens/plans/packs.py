@@ -1,7 +1,8 @@
 """Multi-report runs: the standard report pack and the dashboard refresh.
 
 Both reduce the facts once — current sales and distinct postings to per-cell
-tables — and checkpoint that small result to the shared checkpoint folder.
+tables — and write that small result to the run's folder in the shared
+checkpoint directory.
 Every report of the run is then computed from the same consistent copy, and
 the facts are scanned and shuffled once per run instead of once per report.
 """
@@ -35,8 +36,8 @@ class ExtractMismatch(RuntimeError):
 
 
 def verify_extract(report: DataFrame, back: DataFrame, name: str) -> None:
-    """Both directions of a multiset difference must be empty."""
-    if back.exceptAll(report).limit(1).count() or report.exceptAll(back).limit(1).count():
+    """Both directions of the multiset difference must be empty (checked in one job)."""
+    if back.exceptAll(report).unionByName(report.exceptAll(back)).limit(1).count():
         raise ExtractMismatch(f"extract of {name} differs from the report")
 
 
@@ -60,8 +61,9 @@ def variance_report_pack_from(spark: SparkSession, inputs: ReportInputs, out_dir
 
 def variance_report_pack(spark: SparkSession, root: str, year: int = 2025, out_dir: str | None = None) -> DataFrame:
     """The six standard reports for one plan year as verified CSV extracts, with a manifest."""
-    inputs = report_inputs(star_scan(spark, root), [year]).materialized()
-    return variance_report_pack_from(spark, inputs, out_dir or run_dir(spark, "variance_report_pack"))
+    out = out_dir or run_dir(spark, "variance_report_pack")
+    inputs = report_inputs(star_scan(spark, root), [year]).materialized(f"{out}/_cells")
+    return variance_report_pack_from(spark, inputs, out)
 
 
 DASHBOARD_PARTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
@@ -79,7 +81,7 @@ def variance_dashboard_refresh(spark: SparkSession, root: str, year: int = 2025,
                                out_dir: str | None = None) -> DataFrame:
     """Refresh every dataset behind the dashboard in one run; returns (dataset, rows, path)."""
     out = out_dir or run_dir(spark, "variance_dashboard_refresh")
-    inputs = report_inputs(star_scan(spark, root), [year]).materialized()
+    inputs = report_inputs(star_scan(spark, root), [year]).materialized(f"{out}/_cells")
     parts = []
     for name, build in DASHBOARD_PARTS.items():
         path = f"{out}/{name}"
