@@ -11,6 +11,7 @@ A grid is ``(keys..., budget, actual)``, unique on its keys and unrounded.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -36,10 +37,14 @@ def revenue_plan_cells(budget_revenue: DataFrame, years: Sequence[int] | None) -
                  F.count(F.lit(1)).alias("plan_lines")))
 
 
-def revenue_actual_cells(fact_sales: DataFrame, years: Sequence[int]) -> DataFrame:
+def revenue_actual_cells(fact_sales: DataFrame, years: Sequence[int] | None) -> DataFrame:
     """(region_id, year, month, actual, lines): current net revenue per cell."""
-    cur = current_sales_in(fact_sales, years, ["region_id", "net_revenue"])
-    return (cur.groupBy(*REVENUE_CELL)
+    return actual_cells_of_current(current_sales_in(fact_sales, years, ["region_id", "net_revenue"]))
+
+
+def actual_cells_of_current(current: DataFrame) -> DataFrame:
+    """Sum lines that are already current (one row per transaction, with year and month) to cells."""
+    return (current.groupBy(*REVENUE_CELL)
             .agg(money(F.sum("net_revenue")).alias("actual"),
                  F.count(F.lit(1)).alias("lines")))
 
@@ -100,7 +105,7 @@ class ReportInputs:
     departments: DataFrame
 
     def materialized(self, path: str) -> "ReportInputs":
-        """Write the four cell tables under ``path`` and read them back.
+        """Write the four cell tables under ``path`` (which must not exist yet) and read them back.
 
         Several reports then share one consistent, reduced copy, each cell
         table computed once, and the lineage back to the facts is cut. The
@@ -108,19 +113,33 @@ class ReportInputs:
         ``ledgerlens.sources.workspace``).
         """
         spark = self.rev_plan.sparkSession
-        out = {}
-        for name in ("rev_plan", "rev_actual", "opex_plan", "opex_actual"):
+
+        def write(name: str) -> tuple[str, DataFrame]:
             df = getattr(self, name)
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
-            out[name] = spark.read.schema(df.schema).parquet(f"{path}/{name}")
+            df.write.parquet(f"{path}/{name}")
+            return name, spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+        names = ("rev_plan", "rev_actual", "opex_plan", "opex_actual")
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            out = dict(pool.map(write, names))
         return replace(self, **out)
 
 
-def report_inputs(star: Star, years: Sequence[int] | None) -> ReportInputs:
-    """Reduce the star to per-cell plans and actuals for ``years``."""
+def report_inputs(star: Star, years: Sequence[int] | None, current: DataFrame | None = None) -> ReportInputs:
+    """Reduce the star to per-cell plans and actuals for ``years``.
+
+    ``current`` may name a stored table of current lines (see
+    ``ledgerlens.sources.snapshot``), partitioned by year: the year filter
+    then prunes partitions and no de-duplication shuffle is needed.
+    """
+    if current is None:
+        rev_actual = revenue_actual_cells(star.fact_sales, years)
+    else:
+        picked = current if years is None else current.filter(F.col("year").isin(list(years)))
+        rev_actual = actual_cells_of_current(picked)
     return ReportInputs(
         rev_plan=revenue_plan_cells(star.budget_revenue, years),
-        rev_actual=revenue_actual_cells(star.fact_sales, years),
+        rev_actual=rev_actual,
         opex_plan=opex_plan_cells(star.budget_opex, years),
         opex_actual=opex_actual_cells(star.actual_opex, years),
         regions=star.dim_region.select("region_id", "region_name"),

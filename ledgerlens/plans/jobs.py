@@ -1,8 +1,9 @@
 """Load, planning and audit jobs over a star folder.
 
 Jobs that store a table write it under a fresh folder in the session's shared
-checkpoint directory (or under ``out_dir`` when given) and return the table
-read back from storage, so the result is what a later reader would see.
+checkpoint directory (or under ``out_dir`` when given; an existing folder is
+replaced only with ``mode="overwrite"``) and return the table read back from
+storage, so the result is what a later reader would see.
 """
 
 from __future__ import annotations
@@ -28,37 +29,40 @@ from ledgerlens.sources.star import SCHEMAS, star_scan
 from ledgerlens.sources.workspace import run_dir
 
 
-def sales_star_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def sales_star_load(spark: SparkSession, root: str, out_dir: str | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
     """Load current, valid transaction lines into a typed fact partitioned by year."""
     out = out_dir or run_dir(spark, "sales_star_load")
-    result = load_sales_star(star_scan(spark, root), out)
+    result = load_sales_star(star_scan(spark, root), out, mode)
     return read_loaded_sales(spark, result.table)
 
 
-def customer_dimension_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def customer_dimension_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
+                              mode: str = "errorifexists") -> DataFrame:
     """Current version of each customer with cleaned name and segment, stored as the dimension."""
     out = out_dir or run_dir(spark, "customer_dimension_upsert")
-    path = load_customer_dimension(star_scan(spark, root), out)
+    path = load_customer_dimension(star_scan(spark, root), out, mode)
     schema = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("customer_name", T.StringType()),
                            T.StructField("segment", T.StringType()), T.StructField("region_id", T.LongType()),
                            T.StructField("updated_at", T.TimestampNTZType())])
     return spark.read.schema(schema).parquet(path)
 
 
-def opex_monthly_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def opex_monthly_load(spark: SparkSession, root: str, out_dir: str | None = None,
+                      mode: str = "errorifexists") -> DataFrame:
     """Validated OpEx plan lines and distinct postings as one department-month table."""
     out = out_dir or run_dir(spark, "opex_monthly_load")
-    result = load_opex_monthly(star_scan(spark, root), out)
+    result = load_opex_monthly(star_scan(spark, root), out, mode)
     return read_opex_monthly(spark, result.table)
 
 
 def budget_from_prior_year_store(spark: SparkSession, root: str, base_year: int = 2024,
-                                 out_dir: str | None = None) -> DataFrame:
+                                 out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Derive next year's revenue plan from last year's current net revenue +10 %, and store it."""
     out = out_dir or run_dir(spark, "budget_from_prior_year")
     plan = budget_from_prior_year(star_scan(spark, root).fact_sales, base_year, Decimal("0.10"))
     path = f"{out}/budget_revenue"
-    plan.write.mode("overwrite").partitionBy("year").parquet(path)
+    plan.write.mode(mode).partitionBy("year").parquet(path)
     return spark.read.schema(SCHEMAS["budget_revenue"]).parquet(path).select(
         "budget_id", "region_id", "year", "month", "budgeted_revenue")
 

@@ -5,11 +5,13 @@ tables — and write that small result to the run's folder in the shared
 checkpoint directory.
 Every report of the run is then computed from the same consistent copy, and
 the facts are scanned and shuffled once per run instead of once per report.
+The outputs are independent, so their jobs are submitted concurrently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +48,29 @@ def _manifest_row(name: str, back: DataFrame) -> DataFrame:
         F.lit(name).alias("report"), "rows", F.lit(len(back.columns)).alias("columns"))
 
 
+def _run_all(tasks: dict[str, Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent output jobs concurrently (Spark schedules jobs from several threads).
+
+    Results keep the order of ``tasks``; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks.values()]
+        return [f.result() for f in futures]
+
+
 def variance_report_pack_from(spark: SparkSession, inputs: ReportInputs, out_dir: str) -> DataFrame:
     """Write each standard report as a headed CSV extract in its own folder; return the manifest."""
-    rows = []
-    for name, build in STANDARD_REPORTS.items():
-        report = build(inputs)
-        path = f"{out_dir}/{name}"
-        csv_export(report, path)
-        back = csv_scan(spark, path, report.schema)
-        verify_extract(report, back, name)
-        rows.append(_manifest_row(name, back))
+    def export(name: str, build: Callable[[ReportInputs], DataFrame]) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            report = build(inputs)
+            path = f"{out_dir}/{name}"
+            csv_export(report, path)
+            back = csv_scan(spark, path, report.schema)
+            verify_extract(report, back, name)
+            return _manifest_row(name, back)
+        return run
+
+    rows = _run_all({name: export(name, build) for name, build in STANDARD_REPORTS.items()})
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -82,12 +97,16 @@ def variance_dashboard_refresh(spark: SparkSession, root: str, year: int = 2025,
     """Refresh every dataset behind the dashboard in one run; returns (dataset, rows, path)."""
     out = out_dir or run_dir(spark, "variance_dashboard_refresh")
     inputs = report_inputs(star_scan(spark, root), [year]).materialized(f"{out}/_cells")
-    parts = []
-    for name, build in DASHBOARD_PARTS.items():
-        path = f"{out}/{name}"
-        build(inputs).write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path")))
+
+    def refresh(name: str, build: Callable[[ReportInputs], DataFrame]) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            path = f"{out}/{name}"
+            build(inputs).write.parquet(path)
+            return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path"))
+        return run
+
+    parts = _run_all({name: refresh(name, build) for name, build in DASHBOARD_PARTS.items()})
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -159,17 +159,25 @@ def unplanned_actuals(spark: SparkSession, root: str, years: tuple[int, ...] = (
 
 
 def cell_noise_diagnostics(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
-    """Per revenue cell: lines, buying customers, the largest customer's share, variance percent."""
+    """Per revenue cell: lines, buying customers, the largest customer's share, variance percent.
+
+    One pass over current lines feeds everything: per-(cell, customer) sums
+    (the hot key account collapses map-side), rolled up to the cell's lines,
+    customers, largest customer and actual.
+    """
     star = star_scan(spark, root)
-    grid = revenue_grid(report_inputs(star, [year]))
     cur = current_sales_in(star.fact_sales, [year], ["region_id", "customer_id", "net_revenue"])
     per_customer = cur.groupBy("region_id", "year", "month", "customer_id").agg(
         F.sum("net_revenue").alias("rev"), F.count(F.lit(1)).alias("n"))
     per_cell = per_customer.groupBy(*REVENUE_CELL).agg(
-        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("customers"), F.max("rev").alias("top"))
-    joined = grid.join(per_cell, list(REVENUE_CELL), "left")
+        M.money(F.sum("rev")).alias("actual"), F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("customers"), F.max("rev").alias("top"))
+    plan = revenue_plan_cells(star.budget_revenue, [year]).drop("plan_lines")
+    grid = (plan.join(per_cell, list(REVENUE_CELL), "left")
+            .join(star.dim_region.select("region_id", "region_name"), "region_id")
+            .withColumn("actual", F.coalesce("actual", M.zero_money())))
     top_share = F.when((F.col("actual") > 0) & (F.col("lines") > 0), M.share("top", "actual"))
-    return joined.select(
+    return grid.select(
         "region_name", "month",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),

@@ -9,8 +9,9 @@
 
 Files are written by the tasks that hold the rows (no funnelling of a year
 into one task); the sales fact is sorted by date within each file so later
-date filters skip row groups. Every writer overwrites its own output folder, so running a job twice on the
-same input leaves the same table. A classified intermediate that feeds two
+date filters skip row groups. A writer refuses an existing output folder unless called with
+``mode="overwrite"``; with it, running a job twice on the same input leaves
+the same table. A classified intermediate that feeds two
 outputs (valid rows and quarantine) is persisted for the two writes; lost
 blocks are recomputed from lineage if an executor goes away.
 """
@@ -82,17 +83,22 @@ def classify_sales(star: Star) -> DataFrame:
             .drop("_date", "_p", "_r", "_c", "_k"))
 
 
-def load_sales_star(star: Star, out_dir: str) -> LoadResult:
-    """Write valid current lines to ``out_dir/fact_sales`` (by year) and the rest to quarantine."""
+def load_sales_star(star: Star, out_dir: str, mode: str = "errorifexists") -> LoadResult:
+    """Write valid current lines to ``out_dir/fact_sales`` (by year) and the rest to quarantine.
+
+    ``mode="overwrite"`` replaces an earlier load in the same folder, so a rerun
+    on the same input leaves the same table; the default refuses to touch an
+    existing folder.
+    """
     classified = classify_sales(star).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = classified.filter(F.size("reasons") == 0).select(*FACT_COLUMNS)
-        (valid.sortWithinPartitions("year", "date_key").write.mode("overwrite").partitionBy("year")
+        (valid.sortWithinPartitions("year", "date_key").write.mode(mode).partitionBy("year")
          .parquet(f"{out_dir}/fact_sales"))
         bad = classified.filter(F.size("reasons") > 0).select(
             *[c for c in FACT_COLUMNS if c not in ("year", "month")],
             F.array_join("reasons", ",").alias("reason"))
-        bad.write.mode("overwrite").parquet(f"{out_dir}/fact_sales_quarantine")
+        bad.write.mode(mode).parquet(f"{out_dir}/fact_sales_quarantine")
     finally:
         classified.unpersist()
     return LoadResult(f"{out_dir}/fact_sales", f"{out_dir}/fact_sales_quarantine")
@@ -117,9 +123,9 @@ def customer_dimension(dim_customer: DataFrame) -> DataFrame:
         "region_id", "updated_at")
 
 
-def load_customer_dimension(star: Star, out_dir: str) -> str:
+def load_customer_dimension(star: Star, out_dir: str, mode: str = "errorifexists") -> str:
     path = f"{out_dir}/dim_customer"
-    customer_dimension(star.dim_customer).write.mode("overwrite").parquet(path)
+    customer_dimension(star.dim_customer).write.mode(mode).parquet(path)
     return path
 
 
@@ -151,11 +157,11 @@ def opex_monthly(valid: DataFrame) -> DataFrame:
         F.coalesce(money(F.sum(F.when(post, F.col("amount")))), zero_money()).alias("actual"))
 
 
-def load_opex_monthly(star: Star, out_dir: str) -> LoadResult:
+def load_opex_monthly(star: Star, out_dir: str, mode: str = "errorifexists") -> LoadResult:
     valid, bad = classify_opex(star)
     table = opex_monthly(valid)
-    table.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/opex_monthly")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/opex_quarantine")
+    table.write.mode(mode).partitionBy("year").parquet(f"{out_dir}/opex_monthly")
+    bad.write.mode(mode).parquet(f"{out_dir}/opex_quarantine")
     return LoadResult(f"{out_dir}/opex_monthly", f"{out_dir}/opex_quarantine")
 
 

@@ -6,17 +6,20 @@ rows tied on the order value are exact copies and change nothing. That merge
 is associative and commutative, so several pending batches can be merged in
 one commit and give the same table as applying them one at a time.
 
-Each commit writes a complete new version of the store into its own folder,
-then records a manifest row (version, path, batch ids) with Spark's atomic
-job commit. A run that stops before its manifest is written leaves only an
-unreferenced folder; a restart reads the last manifest, skips every batch
-already recorded there, and continues. No batch is lost or applied twice.
+Each commit writes a complete new version of the store into a folder of its
+own (named by version and a unique attempt id, so nothing is ever
+overwritten), then records a manifest row (version, path, batch ids) with
+Spark's atomic job commit. A run that stops before its manifest is written
+leaves only an unreferenced folder; a restart reads the last manifest, skips
+every batch already recorded there, and continues. No batch is lost or
+applied twice.
 
 Cost: each commit rewrites the store, so group many batches per commit.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -76,10 +79,11 @@ class KeyedStore:
         columns = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
         merged = latest_by_key(merged_input, self.key, self.order, columns).select(*self.schema.fieldNames())
         new_version = version + 1
-        data = f"{self.root}/v{new_version:06d}"
-        merged.write.mode("overwrite").parquet(data)
+        attempt = uuid.uuid4().hex
+        data = f"{self.root}/v{new_version:06d}-{attempt}"
+        merged.write.parquet(data)
         record = self.spark.createDataFrame([(new_version, data, list(batch_ids))], _MANIFEST_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self._manifest}/v{new_version:06d}")
+        record.coalesce(1).write.json(f"{self._manifest}/v{new_version:06d}-{attempt}")
         return new_version
 
 

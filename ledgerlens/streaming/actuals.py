@@ -6,8 +6,9 @@ with JVM-side DataFrame work only:
 
 1. the latest version per transaction within the batch;
 2. the previous current version of those transactions, looked up in an
-   append-only versions log written by earlier batches (semi-join on the
-   batch's transaction ids);
+   append-only versions log written by earlier batches: only the hash buckets
+   the batch's transactions fall in are read (partition pruning), then a
+   semi-join on the batch's transaction ids;
 3. signed deltas per cell: +new where a version becomes current, -old where
    it replaces one; exact copies and older late versions change nothing;
 4. the batch's deltas and versions are written into partitions named by the
@@ -23,15 +24,17 @@ per cell and batch). The exception feed recomputes the exceptions from it and
 the static plan cells after every batch and records the cells that entered or
 left the exception set.
 
-Cost: step 2 reads the versions log column-pruned; at very large scale the
-log should be clustered by a hash of the transaction id and compacted so a
-batch reads only the buckets it touches.
+Cost: step 2 reads the touched buckets of the versions log, column-pruned;
+with micro-batches much larger than the bucket count every bucket is
+touched. The log gains one small file per bucket and batch, so a long-running
+stream needs periodic compaction of old batches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +53,7 @@ _VERSION_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("region_id", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("net_revenue", T.DecimalType(18, 2)),
-    T.StructField("batch_id", T.LongType())])
+    T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
 
 _DELTA_SCHEMA = T.StructType([
     T.StructField("region_id", T.LongType()), T.StructField("year", T.IntegerType()),
@@ -65,17 +68,24 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
+def _write_partition(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Overwrite only the partitions ``df`` holds (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*(partition_by or ("batch_id",))).parquet(path))
 
 
 @dataclass
 class CurrentActualsState:
-    """Folders of the versions log and the per-batch cell deltas under ``root``."""
+    """Folders of the versions log and the per-batch cell deltas under ``root``.
+
+    The versions log is partitioned by ``bucket`` (a hash of the transaction
+    id, ``buckets`` values) and batch id, so a batch reads only the buckets
+    its transactions fall in.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int = 16
 
     @property
     def versions_path(self) -> str:
@@ -96,8 +106,18 @@ class CurrentActualsState:
         new = latest_by_key(batch.select(*STREAM_COLUMNS), "transaction_id", "loaded_at",
                             ["date_key", "region_id", "net_revenue"])
         new = new.select("transaction_id", "loaded_at", "region_id", key_year("date_key").alias("year"),
-                         key_month("date_key").alias("month"), "net_revenue")
-        earlier = self.versions().filter(F.col("batch_id") < batch_id).drop("batch_id")
+                         key_month("date_key").alias("month"), "net_revenue",
+                         F.pmod(F.xxhash64("transaction_id"), F.lit(self.buckets)).cast("int").alias("bucket"))
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._fold(new, batch_id)
+        finally:
+            new.unpersist()
+
+    def _fold(self, new: DataFrame, batch_id: int) -> None:
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        earlier = (self.versions().filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+                   .drop("batch_id", "bucket"))
         seen = earlier.join(new.select("transaction_id"), "transaction_id", "left_semi")
         old = latest_by_key(seen, "transaction_id", "loaded_at", ["region_id", "year", "month", "net_revenue"])
         old = old.select("transaction_id", *[F.col(c).alias(f"o_{c}") for c in
@@ -112,7 +132,8 @@ class CurrentActualsState:
                   .agg(money(F.sum("d")).alias("d_actual"), F.sum("n").cast("bigint").alias("d_lines"))
                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         _write_partition(deltas, self.deltas_path)
-        _write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.versions_path)
+        _write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.versions_path,
+                         "bucket", "batch_id")
 
     def monthly_actuals(self, up_to_batch: int | None = None) -> DataFrame:
         """(region_id, year, month, actual, lines) over current versions; cells with no current line are absent."""
@@ -134,13 +155,15 @@ def run_monthly_actuals(stream: DataFrame, state: CurrentActualsState, checkpoin
                         table_path: str | None = None) -> StreamingQuery:
     """Start the monthly actuals stream; processes what is available, then stops.
 
-    After every batch the monthly actuals table is rewritten at ``table_path``
-    (when given) from the deltas, so a reader always sees a complete table.
+    After every batch a complete snapshot of the monthly actuals is written at
+    ``table_path`` (when given) as that batch's partition; ``latest_snapshot``
+    reads the newest one.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id)
         if table_path:
-            state.monthly_actuals(batch_id).write.mode("overwrite").parquet(table_path)
+            snapshot = state.monthly_actuals(batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            _write_partition(snapshot, table_path)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -206,3 +229,10 @@ def run_exception_feed(stream: DataFrame, state: CurrentActualsState, feed: Exce
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest batch partition of a per-batch snapshot table, without its batch id."""
+    snaps = spark.read.parquet(path)
+    last = snaps.agg(F.max("batch_id").alias("_last"))
+    return snaps.join(last, snaps["batch_id"] == last["_last"], "left_semi").drop("batch_id")

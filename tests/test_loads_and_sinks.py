@@ -54,9 +54,11 @@ def test_sales_star_load_quarantines_with_reasons(spark, dirty_star, tmp_path):
 
 def test_sales_star_load_rerun_is_idempotent(spark, dirty_star, tmp_path):
     out = str(tmp_path / "load")
-    first = sorted(map(tuple, jobs.sales_star_load(spark, dirty_star, out).collect()))
-    second = sorted(map(tuple, jobs.sales_star_load(spark, dirty_star, out).collect()))
+    first = sorted(map(tuple, jobs.sales_star_load(spark, dirty_star, out, mode="overwrite").collect()))
+    second = sorted(map(tuple, jobs.sales_star_load(spark, dirty_star, out, mode="overwrite").collect()))
     assert first == second
+    with pytest.raises(Exception):
+        jobs.sales_star_load(spark, dirty_star, out)
 
 
 def test_customer_dimension_cleans_and_keeps_latest(spark, dirty_star, tmp_path):

@@ -99,3 +99,19 @@ def test_copies_of_lines_change_no_cell(spark, lines):
     a = sorted(map(tuple, revenue_actual_cells(df, [2025]).collect()))
     b = sorted(map(tuple, revenue_actual_cells(doubled, [2025]).collect()))
     assert a == b
+
+
+def test_reports_from_a_stored_current_snapshot_match(spark, sf001, tmp_path):
+    from ledgerlens.operators.grid import report_inputs
+    from ledgerlens.sources.snapshot import read_current_sales, write_current_sales
+    from ledgerlens.sources.star import star_scan
+    star = star_scan(spark, sf001)
+    snap = read_current_sales(spark, write_current_sales(star, str(tmp_path / "current")))
+    stored = report_inputs(star, [2025], current=snap)
+    direct = report_inputs(star, [2025])
+    a = sorted(map(tuple, standard.exceptions_report_from(stored).collect()))
+    b = sorted(map(tuple, standard.exceptions_report_from(direct).collect()))
+    assert a == b
+    plan = _plan(stored.rev_actual)
+    assert "Exchange hashpartitioning(transaction_id" not in plan
+    assert "PartitionFilters: [isnotnull(year" in plan

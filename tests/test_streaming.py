@@ -11,7 +11,7 @@ from ledgerlens.operators.grid import report_inputs
 from ledgerlens.plans.standard import exceptions_report
 from ledgerlens.sources.star import SCHEMAS, star_scan
 from ledgerlens.streaming.actuals import (
-    CurrentActualsState, ExceptionFeed, run_exception_feed, run_monthly_actuals, sales_stream,
+    CurrentActualsState, ExceptionFeed, latest_snapshot, run_exception_feed, run_monthly_actuals, sales_stream,
 )
 
 LINES = [
@@ -69,7 +69,7 @@ def test_stream_restarts_from_its_checkpoint(spark, tmp_path):
     _land(spark, LINES[4:], f"{work}/landing/b")
     stream = sales_stream(spark, f"{work}/landing/*", SCHEMAS["fact_sales"])
     run_monthly_actuals(stream, state, f"{work}/ck", f"{work}/table").awaitTermination()
-    assert _cells(spark.read.parquet(f"{work}/table")) == {
+    assert _cells(latest_snapshot(spark, f"{work}/table")) == {
         (1, 2025, 1): (D("190.00"), 3), (2, 2025, 2): (D("30.00"), 1)}
 
 
