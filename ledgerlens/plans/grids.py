@@ -187,12 +187,15 @@ def traffic_light(spark: SparkSession, root: str, year: int = 2025) -> DataFrame
                         F.when(b != 0, status).alias("status"))
 
 
-def measures_at_grain(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
-    """The eleven revenue and OpEx measures per month, each side summed on its own.
+def measures_at_grain(spark: SparkSession, root: str, year: int = 2025, grain: str = "month") -> DataFrame:
+    """The eleven revenue and OpEx measures per month (or for the whole company), each side summed on its own.
 
-    The four monthly sums are stacked and aggregated once, instead of three
-    outer joins.
+    Revenue and OpEx share only the calendar, so the net figure is offered
+    only at ``grain="month"`` or ``grain="company"``. The four sums are
+    stacked and aggregated once, instead of three outer joins.
     """
+    if grain not in ("month", "company"):
+        raise ValueError("net variance is meaningful only by month or for the company")
     star = star_scan(spark, root)
     cur = current_sales_in(star.fact_sales, [year], ["net_revenue"])
     plan_rev = star.budget_revenue.filter(F.col("year") == year)
@@ -208,11 +211,12 @@ def measures_at_grain(spark: SparkSession, root: str, year: int = 2025) -> DataF
                .unionByName(act_opx.select("month", nul.alias("br"), nul.alias("ar"),
                                            nul.alias("bo"), F.col("actual").alias("ao"))))
     zero = M.zero_money()
-    monthly = stacked.groupBy("month").agg(
+    keys = ["month"] if grain == "month" else []
+    monthly = stacked.groupBy(*keys).agg(
         *[F.coalesce(M.money(F.sum(c)), zero).alias(c) for c in ("br", "ar", "bo", "ao")])
     rv, ov = F.col("ar") - F.col("br"), F.col("ao") - F.col("bo")
-    return monthly.select(
-        "month",
+    measures = monthly.select(
+        *keys,
         F.col("br").alias("budget_revenue"), F.col("ar").alias("actual_revenue"),
         M.money(rv).alias("revenue_variance"),
         F.coalesce(M.change_ratio(rv, "br"), F.lit(0.0)).alias("revenue_variance_ratio"),
@@ -221,8 +225,8 @@ def measures_at_grain(spark: SparkSession, root: str, year: int = 2025) -> DataF
         M.money(ov).alias("opex_variance"),
         F.coalesce(M.change_ratio(ov, "bo"), F.lit(0.0)).alias("opex_variance_ratio"),
         R.MEASURE_OPEX.label(ov, F.col("bo")).alias("opex_flag"),
-        M.money(rv - ov).alias("net_variance"),
-    ).orderBy("month")
+        M.money(rv - ov).alias("net_variance"))
+    return measures.orderBy(*keys) if keys else measures
 
 
 def rollup_levels(grid: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.audit import Reference, constraint_audit
@@ -26,6 +25,7 @@ from ledgerlens.sources.loads import (
     load_customer_dimension, load_opex_monthly, load_sales_star, read_loaded_sales, read_opex_monthly,
 )
 from ledgerlens.sources.star import SCHEMAS, star_scan
+from ledgerlens.sources.tables import table_load
 from ledgerlens.sources.workspace import run_dir
 
 
@@ -62,7 +62,7 @@ def budget_from_prior_year_store(spark: SparkSession, root: str, base_year: int
     out = out_dir or run_dir(spark, "budget_from_prior_year")
     plan = budget_from_prior_year(star_scan(spark, root).fact_sales, base_year, Decimal("0.10"))
     path = f"{out}/budget_revenue"
-    plan.write.mode(mode).partitionBy("year").parquet(path)
+    table_load(plan, path, mode, partition_by=["year"])
     return spark.read.schema(SCHEMAS["budget_revenue"]).parquet(path).select(
         "budget_id", "region_id", "year", "month", "budgeted_revenue")
 

@@ -15,7 +15,7 @@ from ledgerlens.functions import money as M
 from ledgerlens.functions.calendar import key_date, key_month, key_year
 from ledgerlens.functions.labels import clean_segment
 from ledgerlens.operators.current import current_customers, current_sales, current_sales_in
-from ledgerlens.operators.grid import REVENUE_CELL, report_inputs, revenue_grid, revenue_plan_cells
+from ledgerlens.operators.grid import REVENUE_CELL, revenue_plan_cells
 from ledgerlens.operators.ranking import top_k_per_group
 from ledgerlens.plans import duckdb_sql as S
 from ledgerlens.sources.star import star_scan

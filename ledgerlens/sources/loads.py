@@ -30,6 +30,7 @@ from ledgerlens.functions.money import money, zero_money
 from ledgerlens.functions.labels import clean_name, clean_segment
 from ledgerlens.operators.current import SALES_COLUMNS, current_customers, current_sales, distinct_postings
 from ledgerlens.sources.star import SCHEMAS, Star
+from ledgerlens.sources.tables import table_load
 
 FACT_COLUMNS = ["transaction_id", "date_key", "year", "month", "product_id", "region_id", "channel_id",
                 "customer_id", "quantity", "unit_price", "unit_cost", "gross_revenue", "discount_amt",
@@ -93,12 +94,11 @@ def load_sales_star(star: Star, out_dir: str, mode: str = "errorifexists") -> Lo
     classified = classify_sales(star).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = classified.filter(F.size("reasons") == 0).select(*FACT_COLUMNS)
-        (valid.sortWithinPartitions("year", "date_key").write.mode(mode).partitionBy("year")
-         .parquet(f"{out_dir}/fact_sales"))
+        table_load(valid, f"{out_dir}/fact_sales", mode, partition_by=["year"], sort_within=["year", "date_key"])
         bad = classified.filter(F.size("reasons") > 0).select(
             *[c for c in FACT_COLUMNS if c not in ("year", "month")],
             F.array_join("reasons", ",").alias("reason"))
-        bad.write.mode(mode).parquet(f"{out_dir}/fact_sales_quarantine")
+        table_load(bad, f"{out_dir}/fact_sales_quarantine", mode)
     finally:
         classified.unpersist()
     return LoadResult(f"{out_dir}/fact_sales", f"{out_dir}/fact_sales_quarantine")
@@ -125,8 +125,7 @@ def customer_dimension(dim_customer: DataFrame) -> DataFrame:
 
 def load_customer_dimension(star: Star, out_dir: str, mode: str = "errorifexists") -> str:
     path = f"{out_dir}/dim_customer"
-    customer_dimension(star.dim_customer).write.mode(mode).parquet(path)
-    return path
+    return table_load(customer_dimension(star.dim_customer), path, mode)
 
 
 def classify_opex(star: Star) -> tuple[DataFrame, DataFrame]:
@@ -160,8 +159,8 @@ def opex_monthly(valid: DataFrame) -> DataFrame:
 def load_opex_monthly(star: Star, out_dir: str, mode: str = "errorifexists") -> LoadResult:
     valid, bad = classify_opex(star)
     table = opex_monthly(valid)
-    table.write.mode(mode).partitionBy("year").parquet(f"{out_dir}/opex_monthly")
-    bad.write.mode(mode).parquet(f"{out_dir}/opex_quarantine")
+    table_load(table, f"{out_dir}/opex_monthly", mode, partition_by=["year"])
+    table_load(bad, f"{out_dir}/opex_quarantine", mode)
     return LoadResult(f"{out_dir}/opex_monthly", f"{out_dir}/opex_quarantine")
 
 

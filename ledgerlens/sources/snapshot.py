@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.current import SALES_COLUMNS, current_sales
 from ledgerlens.sources.star import SCHEMAS, Star
+from ledgerlens.sources.tables import table_load
 
 SNAPSHOT_COLUMNS = ["transaction_id", "loaded_at", *SALES_COLUMNS, "month", "year"]
 
@@ -28,8 +29,7 @@ SNAPSHOT_SCHEMA = T.StructType(
 def write_current_sales(star: Star, path: str, mode: str = "errorifexists") -> str:
     """Write the current line of every transaction under ``path``, partitioned by year."""
     cur = current_sales(star.fact_sales, SALES_COLUMNS).select(*SNAPSHOT_COLUMNS)
-    cur.sortWithinPartitions("year", "date_key").write.mode(mode).partitionBy("year").parquet(path)
-    return path
+    return table_load(cur, path, mode, partition_by=["year"], sort_within=["year", "date_key"])
 
 
 def read_current_sales(spark: SparkSession, path: str) -> DataFrame:

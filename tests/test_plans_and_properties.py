@@ -115,3 +115,33 @@ def test_reports_from_a_stored_current_snapshot_match(spark, sf001, tmp_path):
     plan = _plan(stored.rev_actual)
     assert "Exchange hashpartitioning(transaction_id" not in plan
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_contribution_laws(spark, sf001):
+    rows = trends.variance_contribution(spark, sf001).collect()
+    annual = standard.revenue_variance_annual(spark, sf001).collect()
+    total_budget = sum(r.budget for r in annual)
+    total_variance = sum(r.variance for r in rows)
+    assert sum(r.points_of_total for r in rows) == pytest.approx(100 * float(total_variance) / total_budget, rel=1e-3)
+    assert sum(abs(r.share_of_gross) for r in rows) == pytest.approx(1.0)
+
+
+def test_mix_shares_sum_to_one(spark, sf001):
+    by_group = {}
+    for r in sales.sales_mix(spark, sf001).collect():
+        by_group.setdefault((r.dimension, r.year), 0.0)
+        by_group[(r.dimension, r.year)] += r.share
+    assert by_group and all(v == pytest.approx(1.0) for v in by_group.values())
+    seg = {}
+    for r in sales.segment_mix(spark, sf001).collect():
+        seg[r.year] = seg.get(r.year, 0.0) + r.share
+    assert all(v == pytest.approx(1.0) for v in seg.values())
+
+
+def test_company_measures_equal_the_sum_of_months(spark, sf001):
+    months = grids.measures_at_grain(spark, sf001).collect()
+    company = grids.measures_at_grain(spark, sf001, grain="company").first()
+    assert company.net_variance == sum(r.net_variance for r in months)
+    assert company.budget_revenue == sum(r.budget_revenue for r in months)
+    with pytest.raises(ValueError):
+        grids.measures_at_grain(spark, sf001, grain="region")
