@@ -118,10 +118,11 @@ def active_customers_approx(spark: SparkSession, root: str, rsd: float = 0.01) -
 def load_history(fact: DataFrame) -> DataFrame:
     """Per transaction: its current line plus how many versions and exact copies were loaded.
 
-    The rows are hash-partitioned by transaction_id once; the version-level and
-    transaction-level aggregations both reuse that partitioning.
+    Copies collapse in the map-side partial aggregate of the version level, so
+    even a transaction re-sent millions of times ships one row per map task;
+    the transaction level then aggregates the (few) versions.
     """
-    raw = fact.select("transaction_id", "loaded_at", "date_key", "net_revenue").repartition("transaction_id")
+    raw = fact.select("transaction_id", "loaded_at", "date_key", "net_revenue")
     versions = raw.groupBy("transaction_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("date_key").alias("date_key"),
         F.first("net_revenue").alias("net_revenue"))

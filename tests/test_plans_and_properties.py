@@ -145,3 +145,12 @@ def test_company_measures_equal_the_sum_of_months(spark, sf001):
     assert company.budget_revenue == sum(r.budget_revenue for r in months)
     with pytest.raises(ValueError):
         grids.measures_at_grain(spark, sf001, grain="region")
+
+
+def test_hot_copy_group_is_collapsed_before_any_shuffle(spark, sf001):
+    fact = spark.read.schema(SCHEMAS["fact_sales"]).parquet(f"{sf001}/fact_sales.parquet")
+    for df in (sales.load_history(fact), current_sales(fact, ["net_revenue"])):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        first_exchange = plan.rfind("Exchange")
+        assert "RepartitionByExpression" not in plan and "repartition" not in plan.lower()
+        assert "HashAggregate" in plan[first_exchange:]  # a partial aggregate sits below the first shuffle
