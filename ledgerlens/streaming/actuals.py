@@ -11,16 +11,17 @@ with JVM-side DataFrame work only:
    semi-join on the batch's transaction ids;
 3. signed deltas per cell: +new where a version becomes current, -old where
    it replaces one; exact copies and older late versions change nothing;
-4. the batch's deltas and versions are written into partitions named by the
-   batch id, overwriting only that partition.
+4. the batch's deltas, versions and the new monthly snapshot are written
+   into partitions named by the batch id, overwriting only that partition.
 
 A replayed batch (after a crash or restart from the checkpoint) reads only
 earlier batches' versions and rewrites its own partitions with the same
 content, so nothing is counted twice and nothing is lost. Late lines are never
 dropped: no watermark discards them.
 
-The monthly actuals table is the sum of all deltas per cell (one small row
-per cell and batch). The exception feed recomputes the exceptions from it and
+The monthly actuals table keeps one complete snapshot per batch: the previous
+snapshot plus this batch's deltas, so each batch touches one row per cell, not
+the whole history. The exception feed recomputes the exceptions from it and
 the static plan cells after every batch and records the cells that entered or
 left the exception set.
 
@@ -55,6 +56,11 @@ _VERSION_SCHEMA = T.StructType([
     T.StructField("month", T.IntegerType()), T.StructField("net_revenue", T.DecimalType(18, 2)),
     T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
 
+_CELLS_SCHEMA = T.StructType([
+    T.StructField("region_id", T.LongType()), T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()), T.StructField("actual", T.DecimalType(18, 2)),
+    T.StructField("lines", T.LongType()), T.StructField("batch_id", T.LongType())])
+
 _DELTA_SCHEMA = T.StructType([
     T.StructField("region_id", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("d_actual", T.DecimalType(18, 2)),
@@ -95,12 +101,26 @@ class CurrentActualsState:
     def deltas_path(self) -> str:
         return f"{self.root}/deltas"
 
+    @property
+    def cells_path(self) -> str:
+        """The monthly actuals table: one complete snapshot per batch id."""
+        return f"{self.root}/monthly_actuals"
+
     def versions(self) -> DataFrame:
         return _read_or_empty(self.spark, self.versions_path, _VERSION_SCHEMA)
 
     def deltas(self) -> DataFrame:
         return _read_or_empty(self.spark, self.deltas_path, _DELTA_SCHEMA)
 
+    def snapshots(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.cells_path, _CELLS_SCHEMA)
+
+    def _snapshot_before(self, batch_id: int) -> DataFrame:
+        """The newest snapshot written by a batch earlier than ``batch_id`` (empty when none)."""
+        earlier = self.snapshots().filter(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).collect()[0][0]
+        return earlier.filter(F.col("batch_id") == last) if last is not None else earlier
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw lines into the versions log and the cell deltas."""
         new = latest_by_key(batch.select(*STREAM_COLUMNS), "transaction_id", "loaded_at",
@@ -134,15 +154,21 @@ class CurrentActualsState:
         _write_partition(deltas, self.deltas_path)
         _write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.versions_path,
                          "bucket", "batch_id")
+        these = self.deltas().filter(F.col("batch_id") == batch_id).select(
+            *REVENUE_CELL, F.col("d_actual").alias("actual"), F.col("d_lines").alias("lines"))
+        base = self._snapshot_before(batch_id).select(*REVENUE_CELL, "actual", "lines")
+        snapshot = (base.unionByName(these).groupBy(*REVENUE_CELL)
+                    .agg(money(F.sum("actual")).alias("actual"), F.sum("lines").cast("bigint").alias("lines"))
+                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        _write_partition(snapshot, self.cells_path)
 
     def monthly_actuals(self, up_to_batch: int | None = None) -> DataFrame:
-        """(region_id, year, month, actual, lines) over current versions; cells with no current line are absent."""
-        d = self.deltas()
-        if up_to_batch is not None:
-            d = d.filter(F.col("batch_id") <= up_to_batch)
-        cells = d.groupBy(*REVENUE_CELL).agg(money(F.sum("d_actual")).alias("actual"),
-                                             F.sum("d_lines").cast("bigint").alias("lines"))
-        return cells.filter(F.col("lines") > 0)
+        """(region_id, year, month, actual, lines) after ``up_to_batch`` (default: the last batch).
+
+        Cells whose lines were all replaced elsewhere are absent.
+        """
+        snap = self._snapshot_before(up_to_batch + 1 if up_to_batch is not None else 2 ** 62)
+        return snap.filter(F.col("lines") > 0).select(*REVENUE_CELL, "actual", "lines")
 
 
 def sales_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -151,19 +177,15 @@ def sales_stream(spark: SparkSession, source: str, schema: T.StructType, max_fil
             .parquet(source).select(*STREAM_COLUMNS))
 
 
-def run_monthly_actuals(stream: DataFrame, state: CurrentActualsState, checkpoint: str,
-                        table_path: str | None = None) -> StreamingQuery:
+def run_monthly_actuals(stream: DataFrame, state: CurrentActualsState, checkpoint: str) -> StreamingQuery:
     """Start the monthly actuals stream; processes what is available, then stops.
 
-    After every batch a complete snapshot of the monthly actuals is written at
-    ``table_path`` (when given) as that batch's partition; ``latest_snapshot``
-    reads the newest one.
+    After every batch the monthly actuals table (``state.cells_path``) holds a
+    complete snapshot as that batch's partition; ``state.monthly_actuals()``
+    or ``latest_snapshot`` read the newest one.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id)
-        if table_path:
-            snapshot = state.monthly_actuals(batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            _write_partition(snapshot, table_path)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

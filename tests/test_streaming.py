@@ -65,11 +65,12 @@ def test_stream_restarts_from_its_checkpoint(spark, tmp_path):
     _land(spark, LINES[:4], f"{work}/landing/a")
     state = CurrentActualsState(spark, f"{work}/state")
     stream = sales_stream(spark, f"{work}/landing/*", SCHEMAS["fact_sales"])
-    run_monthly_actuals(stream, state, f"{work}/ck", f"{work}/table").awaitTermination()
+    run_monthly_actuals(stream, state, f"{work}/ck").awaitTermination()
     _land(spark, LINES[4:], f"{work}/landing/b")
     stream = sales_stream(spark, f"{work}/landing/*", SCHEMAS["fact_sales"])
-    run_monthly_actuals(stream, state, f"{work}/ck", f"{work}/table").awaitTermination()
-    assert _cells(latest_snapshot(spark, f"{work}/table")) == {
+    run_monthly_actuals(stream, state, f"{work}/ck").awaitTermination()
+    snapshot = latest_snapshot(spark, state.cells_path).filter("lines > 0")
+    assert _cells(snapshot) == {
         (1, 2025, 1): (D("190.00"), 3), (2, 2025, 2): (D("30.00"), 1)}
 
 
