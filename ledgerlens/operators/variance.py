@@ -46,3 +46,13 @@ def with_unrounded_variance(grid: DataFrame) -> DataFrame:
 def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = ("budget", "actual")) -> DataFrame:
     """Sum money columns by keys, keeping DECIMAL(18,2)."""
     return df.groupBy(*keys).agg(*[M.money(F.sum(c)).alias(c) for c in cols])
+
+
+def in_report_order(report: DataFrame, *order) -> DataFrame:
+    """Sort a finished report whose size is bounded by its dimensions (units x months).
+
+    Such a result is a few hundred rows after the last aggregation, so it is
+    sorted in a single partition: a global sort would add a sampling job and a
+    range shuffle for it. Everything upstream keeps its parallelism.
+    """
+    return report.coalesce(1).sortWithinPartitions(*order)

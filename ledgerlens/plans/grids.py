@@ -23,7 +23,7 @@ from ledgerlens.operators.grid import (
     revenue_actual_cells, revenue_cells, revenue_grid, revenue_plan_cells, stacked_grids,
 )
 from ledgerlens.operators.scoring import fixed_heat_score, month_matrix, relative_heat_score
-from ledgerlens.operators.variance import sum_by, variance, with_unrounded_variance
+from ledgerlens.operators.variance import in_report_order, sum_by, variance, with_unrounded_variance
 from ledgerlens.plans import duckdb_sql as S
 from ledgerlens.sources.star import star_scan
 
@@ -226,7 +226,7 @@ def measures_at_grain(spark: SparkSession, root: str, year: int = 2025, grain: s
         F.coalesce(M.change_ratio(ov, "bo"), F.lit(0.0)).alias("opex_variance_ratio"),
         R.MEASURE_OPEX.label(ov, F.col("bo")).alias("opex_flag"),
         M.money(rv - ov).alias("net_variance"))
-    return measures.orderBy(*keys) if keys else measures
+    return in_report_order(measures, *keys) if keys else measures
 
 
 def rollup_levels(grid: DataFrame) -> DataFrame:
@@ -290,7 +290,7 @@ def monthly_trend(spark: SparkSession, root: str, year: int = 2025) -> DataFrame
     actual = revenue_actual_cells(star.fact_sales, [year]).drop("lines")
     both = align_plan_actual(sum_by(plan, ["month"], ["budget"]), sum_by(actual, ["month"], ["actual"]),
                              ["month"], "outer")
-    return both.select("month", "budget", "actual").orderBy("month")
+    return in_report_order(both.select("month", "budget", "actual"), "month")
 
 
 def quarterly_variance(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:

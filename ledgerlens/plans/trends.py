@@ -15,7 +15,7 @@ from ledgerlens.functions import money as M
 from ledgerlens.functions.calendar import period, year_month_label
 from ledgerlens.operators.current import current_sales, current_sales_in
 from ledgerlens.operators.grid import opex_grid, report_inputs, revenue_grid, revenue_plan_cells
-from ledgerlens.operators.variance import sum_by
+from ledgerlens.operators.variance import in_report_order, sum_by
 from ledgerlens.plans import duckdb_sql as S
 from ledgerlens.sources.star import star_scan
 
@@ -161,10 +161,11 @@ def sales_margin_growth(spark: SparkSession, root: str) -> DataFrame:
     by_p = Window.partitionBy().orderBy("_p")
     r1 = F.sum("revenue").over(by_p.rangeBetween(-1, -1))
     r12 = F.sum("revenue").over(by_p.rangeBetween(-12, -12))
-    return p.select("year", "month", "revenue", "gross_profit",
-                    M.pct("gross_profit", "revenue").alias("gross_margin_pct"),
-                    M.pct(F.col("revenue") - r1, r1).alias("mom_pct"),
-                    M.pct(F.col("revenue") - r12, r12).alias("yoy_pct")).orderBy("year", "month")
+    out = p.select("year", "month", "revenue", "gross_profit",
+                   M.pct("gross_profit", "revenue").alias("gross_margin_pct"),
+                   M.pct(F.col("revenue") - r1, r1).alias("mom_pct"),
+                   M.pct(F.col("revenue") - r12, r12).alias("yoy_pct"))
+    return in_report_order(out, "year", "month")
 
 
 _B = S.base("2024, 2025")
