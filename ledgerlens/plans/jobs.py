@@ -11,10 +11,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.money import money
 from ledgerlens.operators.audit import Reference, constraint_audit
-from ledgerlens.operators.current import current_sales
+from ledgerlens.operators.current import current_sales, distinct_postings
 from ledgerlens.operators.grid import opex_plan_cells
 from ledgerlens.operators.planning import (
     Driver, budget_from_prior_year, constant, cumulative_buckets, drift, driver_budget, driver_table,
@@ -89,6 +91,35 @@ def star_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     return constraint_audit({t: star.table(t) for t in AUDITED_TABLES}, STAR_REFERENCES)
 
 
+def posting_reversals(actual_opex: DataFrame) -> DataFrame:
+    """Reversal pairs per department-month: a posting of -a matched with one of +a.
+
+    Distinct postings are counted per (cell, |amount|) and sign — a count, not
+    a pairing — so no pairs are enumerated and a very common amount collapses
+    in the partial aggregate. Per cell: postings, reversal_pairs (matched
+    positive/negative pairs), reversed_amount (money they cancel),
+    unmatched_reversals (negatives with no positive of the same size) and
+    net_amount (what the cell's postings sum to).
+    """
+    post = distinct_postings(actual_opex)
+    amount = F.col("actual_amount")
+    by_size = post.groupBy("department_id", "year", "month", F.abs(amount).alias("size")).agg(
+        F.count_if(amount > 0).alias("pos"), F.count_if(amount < 0).alias("neg"),
+        F.count(F.lit(1)).alias("n"), money(F.sum(amount)).alias("net"))
+    pairs = F.least("pos", "neg")
+    return by_size.groupBy("department_id", "year", "month").agg(
+        F.sum("n").cast("bigint").alias("postings"),
+        F.sum(pairs).cast("bigint").alias("reversal_pairs"),
+        money(F.sum(pairs * F.col("size"))).alias("reversed_amount"),
+        F.sum(F.greatest(F.col("neg") - F.col("pos"), F.lit(0))).cast("bigint").alias("unmatched_reversals"),
+        money(F.sum("net")).alias("net_amount"))
+
+
+def opex_posting_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Reversal pairs and unmatched reversals of OpEx postings per department-month."""
+    return posting_reversals(star_scan(spark, root).actual_opex)
+
+
 # Discount rate per channel for repricing (other channels: no discount).
 CHANNEL_DISCOUNT_RATES = {1: "0.03", 2: "0.03", 3: "0.13", 4: "0.05"}
 
@@ -235,3 +266,15 @@ def _constraint_audit_sql() -> str:
 
 
 STAR_CONSTRAINT_AUDIT_SQL = _constraint_audit_sql()
+
+OPEX_POSTING_REVERSALS_SQL = """
+WITH post AS (SELECT * FROM actual_opex QUALIFY row_number() OVER (PARTITION BY actual_id ORDER BY actual_id) = 1),
+s AS (SELECT department_id, year, month, abs(actual_amount) AS size, count_if(actual_amount > 0) AS pos,
+             count_if(actual_amount < 0) AS neg, count(*) AS n, sum(actual_amount) AS net
+      FROM post GROUP BY ALL)
+SELECT department_id, year, month, CAST(sum(n) AS BIGINT) AS postings,
+       CAST(sum(least(pos, neg)) AS BIGINT) AS reversal_pairs,
+       CAST(sum(least(pos, neg) * size) AS DECIMAL(18,2)) AS reversed_amount,
+       CAST(sum(greatest(neg - pos, 0)) AS BIGINT) AS unmatched_reversals,
+       CAST(sum(net) AS DECIMAL(18,2)) AS net_amount
+FROM s GROUP BY ALL"""

@@ -150,3 +150,16 @@ def test_upsert_in_one_commit_equals_one_by_one(spark, tmp_path):
     apply_batches(a, batches, "batch", batches_per_commit=1)
     apply_batches(b, batches, "batch", batches_per_commit=100)
     assert sorted(map(tuple, a.current().collect())) == sorted(map(tuple, b.current().collect()))
+
+
+def test_posting_reversals_count_pairs_without_pairing(spark):
+    rows = [(1, 10, 2025, 1, D("50.00")), (2, 10, 2025, 1, D("-50.00")),     # a reversal pair
+            (3, 10, 2025, 1, D("50.00")),                                    # a second +50 without partner
+            (4, 10, 2025, 1, D("-7.00")),                                    # a reversal with no original
+            (2, 10, 2025, 1, D("-50.00")),                                   # an exact duplicate posting
+            (5, 11, 2025, 1, D("-50.00")), (6, 10, 2025, 2, D("50.00"))]     # other cells do not pair
+    df = spark.createDataFrame(rows, SCHEMAS["actual_opex"])
+    got = {(r.department_id, r.month): (r.postings, r.reversal_pairs, r.reversed_amount, r.unmatched_reversals,
+                                        r.net_amount) for r in jobs.posting_reversals(df).collect()}
+    assert got == {(10, 1): (4, 1, D("50.00"), 1, D("43.00")), (11, 1): (1, 0, D("0.00"), 1, D("-50.00")),
+                   (10, 2): (1, 0, D("0.00"), 0, D("50.00"))}
