@@ -18,6 +18,7 @@ from ledgerlens.sources.upsert import KeyedStore, apply_batches
 
 @pytest.fixture(scope="module")
 def dirty_star(spark, tmp_path_factory):
+    # Made-up lines, customers and postings with the faults real loads meet.
     root = str(tmp_path_factory.mktemp("dirty"))
     fact = [
         sale(1, 20250105, 1, D("10.00"), ts("2025-01-06"), discount=None),
