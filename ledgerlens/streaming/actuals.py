@@ -22,8 +22,8 @@ dropped: no watermark discards them.
 The monthly actuals table keeps one complete snapshot per batch: the previous
 snapshot plus this batch's deltas, so each batch touches one row per cell, not
 the whole history. The exception feed recomputes the exceptions from it and
-the static plan cells after every batch and records the cells that entered or
-left the exception set.
+the static plan cells after every batch and records each cell that entered
+the exception set (raised), changed its percent (changed) or left it (cleared).
 
 Cost: step 2 reads the touched buckets of the versions log, column-pruned;
 with micro-batches much larger than the bucket count every bucket is
@@ -61,6 +61,8 @@ _CELLS_SCHEMA = T.StructType([
     T.StructField("month", T.IntegerType()), T.StructField("actual", T.DecimalType(18, 2)),
     T.StructField("lines", T.LongType()), T.StructField("batch_id", T.LongType())])
 
+_REFRESH_SCHEMA = T.StructType([T.StructField("refreshed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
+
 _DELTA_SCHEMA = T.StructType([
     T.StructField("region_id", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("d_actual", T.DecimalType(18, 2)),
@@ -214,6 +216,23 @@ class ExceptionFeed:
     def alerts_path(self) -> str:
         return f"{self.root}/alerts"
 
+    @property
+    def refreshes_path(self) -> str:
+        """One row per refreshed batch, so a batch that left no exceptions is still known."""
+        return f"{self.root}/refreshes"
+
+    def _last_refresh(self, before_batch: int | None = None) -> int | None:
+        log = _read_or_empty(self.spark, self.refreshes_path, _REFRESH_SCHEMA)
+        if before_batch is not None:
+            log = log.filter(F.col("batch_id") < before_batch)
+        return log.agg(F.max("batch_id")).collect()[0][0]
+
+    def _snapshot(self, batch_id: int | None) -> DataFrame:
+        snaps = _read_or_empty(self.spark, self.snapshots_path, _EXCEPTION_SCHEMA)
+        if batch_id is None:
+            return snaps.limit(0).drop("batch_id")
+        return snaps.filter(F.col("batch_id") == batch_id).drop("batch_id")
+
     def exceptions(self, actuals: DataFrame) -> DataFrame:
         rev_actual = actuals.filter(F.col("year") == self.year)
         inputs = ReportInputs(self.static.rev_plan, rev_actual, self.static.opex_plan, self.static.opex_actual,
@@ -222,24 +241,24 @@ class ExceptionFeed:
 
     def refresh(self, actuals: DataFrame, batch_id: int) -> None:
         """Write the exception snapshot after ``batch_id`` and the cells that changed since the last one."""
-        snaps = _read_or_empty(self.spark, self.snapshots_path, _EXCEPTION_SCHEMA)
-        prior = snaps.filter(F.col("batch_id") < batch_id)
-        last = prior.agg(F.max("batch_id")).collect()[0][0]
-        before = (prior.filter(F.col("batch_id") == last) if last is not None else prior).drop("batch_id")
+        before = self._snapshot(self._last_refresh(batch_id))
         now = self.exceptions(actuals)
         _write_partition(now.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.snapshots_path)
-        entered = now.join(before, ["area", "unit", "month", "variance_pct"], "left_anti").withColumn(
-            "change", F.lit("raised"))
-        left = before.join(now.select("area", "unit", "month"), ["area", "unit", "month"], "left_anti").withColumn(
-            "change", F.lit("cleared"))
+        cell = ["area", "unit", "month"]
+        was = before.select(*cell, F.col("variance_pct").alias("_was"))
+        moved = now.join(was, cell, "left").filter(
+            F.col("_was").isNull() | (F.col("_was") != F.col("variance_pct")))
+        entered = moved.withColumn("change", F.when(F.col("_was").isNull(), F.lit("raised"))
+                                   .otherwise(F.lit("changed"))).drop("_was")
+        left = before.join(now.select(*cell), cell, "left_anti").withColumn("change", F.lit("cleared"))
         _write_partition(entered.unionByName(left).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                          self.alerts_path)
+        done = self.spark.createDataFrame([(True, batch_id)], _REFRESH_SCHEMA)
+        _write_partition(done, self.refreshes_path)
 
     def current(self) -> DataFrame:
-        """The latest exception snapshot, most severe first."""
-        snaps = _read_or_empty(self.spark, self.snapshots_path, _EXCEPTION_SCHEMA)
-        last = snaps.agg(F.max("batch_id").alias("b"))
-        return snaps.join(last, snaps["batch_id"] == last["b"], "left_semi").drop("batch_id")
+        """The exception snapshot of the last refreshed batch (empty when it left none)."""
+        return self._snapshot(self._last_refresh())
 
 
 def run_exception_feed(stream: DataFrame, state: CurrentActualsState, feed: ExceptionFeed,

@@ -87,5 +87,22 @@ def test_exception_feed_ends_equal_to_the_batch_report(spark, tmp_path):
     run_exception_feed(stream, state, feed, f"{work}/ck").awaitTermination()
     expected = sorted(map(tuple, exceptions_report(spark, root).collect()))
     assert sorted(map(tuple, feed.current().collect())) == expected == [("Revenue", "North", 1, 26.7)]
-    alerts = spark.read.parquet(f"{work}/feed/alerts").filter(F.col("change") == "raised").count()
-    assert alerts == 1
+    alerts = [(r.change, r.unit, r.variance_pct) for r in spark.read.parquet(f"{work}/feed/alerts").collect()]
+    assert alerts == [("raised", "North", 26.7)]
+
+
+def test_exception_feed_reports_changed_and_cleared_cells(spark, tmp_path):
+    work = str(tmp_path)
+    plan = [(1, 1, 2025, 1, D("100.00"))]
+    batches = [[sale(1, 20250105, 1, D("150.00"), ts("2025-01-06"))],     # +50 %: raised
+               [sale(1, 20250105, 1, D("130.00"), ts("2025-02-06"))],     # restated to +30 %: changed
+               [sale(1, 20250105, 1, D("101.00"), ts("2025-03-06"))]]     # restated to +1 %: cleared
+    root = write_star(spark, f"{work}/star", fact_sales=[r for b in batches for r in b], budget_revenue=plan)
+    feed = ExceptionFeed(spark, f"{work}/feed", report_inputs(star_scan(spark, root), [2025]), 2025)
+    state = CurrentActualsState(spark, f"{work}/state")
+    for i, rows in enumerate(batches):
+        state.apply(_batch(spark, rows), i)
+        feed.refresh(state.monthly_actuals(i), i)
+    got = sorted((r.batch_id, r.change, r.variance_pct) for r in spark.read.parquet(f"{work}/feed/alerts").collect())
+    assert got == [(0, "raised", 50.0), (1, "changed", 30.0), (2, "cleared", 30.0)]
+    assert feed.current().count() == 0
