@@ -186,6 +186,61 @@ def cell_noise_diagnostics(spark: SparkSession, root: str, year: int = 2025) ->
         M.pct(F.col("actual") - F.col("budget"), "budget").alias("variance_pct"))
 
 
+def revenue_bridge(current: DataFrame, regions: DataFrame, base_year: int, year: int) -> DataFrame:
+    """Split each territory's revenue change from ``base_year`` to ``year`` into effects.
+
+    Per territory and product, quantity and net revenue are summed for both
+    years in one pass. Products with non-zero quantity in both years are
+    "common"; for them unit price p = revenue / quantity and
+      price  = sum q1 (p1 - p0)
+      volume = (Q1 - Q0) x R0 / Q0          (common totals; 0 when Q0 = 0)
+      mix    = sum p0 (q1 - q0) - volume
+    and new_lost is the revenue change of all other products. The four
+    effects add up to revenue_current - revenue_prior.
+    """
+    both = current.filter(F.col("year").isin(base_year, year))
+    is0, is1 = F.col("year") == base_year, F.col("year") == year
+    zero = M.zero_money()
+    per_product = both.groupBy("region_id", "product_id").agg(
+        F.coalesce(F.sum(F.when(is0, F.col("quantity"))), F.lit(0)).alias("q0"),
+        F.coalesce(F.sum(F.when(is1, F.col("quantity"))), F.lit(0)).alias("q1"),
+        F.coalesce(M.money(F.sum(F.when(is0, F.col("net_revenue")))), zero).alias("r0"),
+        F.coalesce(M.money(F.sum(F.when(is1, F.col("net_revenue")))), zero).alias("r1"))
+    q0, q1 = F.col("q0").cast("double"), F.col("q1").cast("double")
+    r0, r1 = F.col("r0").cast("double"), F.col("r1").cast("double")
+    common = (F.col("q0") != 0) & (F.col("q1") != 0)
+    p0, p1 = r0 / q0, r1 / q1
+    terms = per_product.select(
+        "region_id", "r0", "r1",
+        F.when(common, q1 * (p1 - p0)).alias("price_term"),
+        F.when(common, p0 * (q1 - q0)).alias("quantity_term"),
+        F.when(common, F.col("q0")).alias("cq0"), F.when(common, F.col("q1")).alias("cq1"),
+        F.when(common, r0).alias("cr0"),
+        F.when(~common, r1 - r0).alias("other_term"))
+    per_region = terms.groupBy("region_id").agg(
+        M.money(F.sum("r0")).alias("revenue_prior"), M.money(F.sum("r1")).alias("revenue_current"),
+        F.coalesce(F.sum("price_term"), F.lit(0.0)).alias("price_effect"),
+        F.coalesce(F.sum("quantity_term"), F.lit(0.0)).alias("_quantity"),
+        F.coalesce(F.sum("cq0"), F.lit(0)).alias("_cq0"), F.coalesce(F.sum("cq1"), F.lit(0)).alias("_cq1"),
+        F.coalesce(F.sum("cr0"), F.lit(0.0)).alias("_cr0"),
+        F.coalesce(F.sum("other_term"), F.lit(0.0)).alias("new_lost_effect"))
+    volume = F.when(F.col("_cq0") != 0, (F.col("_cq1") - F.col("_cq0")).cast("double") * F.col("_cr0")
+                    / F.col("_cq0").cast("double")).otherwise(F.lit(0.0))
+    out = per_region.withColumn("volume_effect", volume).withColumn(
+        "mix_effect", F.col("_quantity") - F.col("volume_effect"))
+    return out.join(regions.select("region_id", "region_name"), "region_id").select(
+        "region_name", "revenue_prior", "revenue_current",
+        M.money(F.col("revenue_current") - F.col("revenue_prior")).alias("change"),
+        "price_effect", "volume_effect", "mix_effect", "new_lost_effect")
+
+
+def price_volume_mix(spark: SparkSession, root: str, base_year: int = 2024, year: int = 2025) -> DataFrame:
+    """Revenue change over the prior year per territory, split into price, volume, mix and new/lost products."""
+    star = star_scan(spark, root)
+    cur = current_sales_in(star.fact_sales, [base_year, year], ["region_id", "product_id", "quantity", "net_revenue"])
+    return revenue_bridge(cur, star.dim_region, base_year, year)
+
+
 def fanout_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far a direct plan-line to sales-line join would inflate each cell's budget.
 
@@ -288,3 +343,26 @@ SELECT p.region_id, p.year, p.month, p.plan_lines AS plan_rows, CAST(coalesce(f.
        p.budget, CAST(p.budget * coalesce(f.fact_rows, 0) AS DECIMAL(38,2)) AS naive_budget,
        CASE WHEN coalesce(f.fact_rows, 0) > 0 THEN CAST(f.fact_rows AS DOUBLE) END AS inflation
 FROM rev_plan p LEFT JOIN f USING (region_id, year, month)"""
+
+PRICE_VOLUME_MIX_SQL = _B + f""",
+pp AS (SELECT region_id, product_id,
+              coalesce(sum(CASE WHEN year = 2024 THEN quantity END), 0) AS q0,
+              coalesce(sum(CASE WHEN year = 2025 THEN quantity END), 0) AS q1,
+              CAST(coalesce(sum(CASE WHEN year = 2024 THEN net_revenue END), 0) AS {S.M}) AS r0,
+              CAST(coalesce(sum(CASE WHEN year = 2025 THEN net_revenue END), 0) AS {S.M}) AS r1
+       FROM cur WHERE year IN (2024, 2025) GROUP BY ALL),
+t AS (SELECT region_id, r0, r1, q0 <> 0 AND q1 <> 0 AS common,
+             CAST(q0 AS DOUBLE) AS dq0, CAST(q1 AS DOUBLE) AS dq1, CAST(r0 AS DOUBLE) AS dr0,
+             CAST(r1 AS DOUBLE) AS dr1, q0, q1 FROM pp),
+g AS (SELECT region_id, CAST(sum(r0) AS {S.M}) AS revenue_prior, CAST(sum(r1) AS {S.M}) AS revenue_current,
+             coalesce(sum(CASE WHEN common THEN dq1 * (dr1 / dq1 - dr0 / dq0) END), 0.0) AS price_effect,
+             coalesce(sum(CASE WHEN common THEN dr0 / dq0 * (dq1 - dq0) END), 0.0) AS qty,
+             coalesce(sum(CASE WHEN common THEN q0 END), 0) AS cq0, coalesce(sum(CASE WHEN common THEN q1 END), 0) AS cq1,
+             coalesce(sum(CASE WHEN common THEN dr0 END), 0.0) AS cr0,
+             coalesce(sum(CASE WHEN NOT common THEN dr1 - dr0 END), 0.0) AS new_lost_effect
+      FROM t GROUP BY region_id),
+v AS (SELECT *, CASE WHEN cq0 <> 0 THEN CAST(cq1 - cq0 AS DOUBLE) * cr0 / CAST(cq0 AS DOUBLE) ELSE 0.0 END
+                AS volume_effect FROM g)
+SELECT region_name, revenue_prior, revenue_current, CAST(revenue_current - revenue_prior AS {S.M}) AS change,
+       price_effect, volume_effect, qty - volume_effect AS mix_effect, new_lost_effect
+FROM v JOIN dim_region USING (region_id)"""

@@ -115,3 +115,24 @@ def test_two_years_never_mix(spark, star_dir):
     rows = trends.rolling_variance(spark, star_dir).collect()
     jan24 = [r for r in rows if r.year == 2024 and r.month == 1 and r.region_name == "North"][0]
     assert (jan24.rolling_budget, jan24.rolling_actual, jan24.months_in_frame) == (D("900.00"), D("999.00"), 1)
+
+
+def test_revenue_bridge_splits_the_change(spark, tmp_path):
+    fact = [sale(1, 20240105, 1, D("100.00"), ts("2024-01-06"), product=1, qty=10),
+            sale(2, 20250105, 1, D("132.00"), ts("2025-01-06"), product=1, qty=12),
+            sale(3, 20240105, 1, D("50.00"), ts("2024-01-06"), product=2, qty=10),
+            sale(4, 20250105, 1, D("30.00"), ts("2025-01-06"), product=2, qty=6),
+            sale(5, 20250105, 1, D("20.00"), ts("2025-01-06"), product=3, qty=2),
+            sale(6, 20240105, 1, D("40.00"), ts("2024-01-06"), product=4, qty=4)]
+    root = write_star(spark, str(tmp_path), fact_sales=fact)
+    row = sales.price_volume_mix(spark, root).first()
+    assert (row.region_name, row.revenue_prior, row.revenue_current, row.change) == (
+        "North", D("190.00"), D("182.00"), D("-8.00"))
+    assert (row.price_effect, row.volume_effect, row.mix_effect, row.new_lost_effect) == pytest.approx(
+        (12.0, -15.0, 15.0, -20.0))
+
+
+def test_revenue_bridge_effects_add_up(spark, sf001):
+    for r in sales.price_volume_mix(spark, sf001).collect():
+        total = r.price_effect + r.volume_effect + r.mix_effect + r.new_lost_effect
+        assert total == pytest.approx(float(r.change), abs=0.01)
