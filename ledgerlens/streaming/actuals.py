@@ -88,7 +88,9 @@ class CurrentActualsState:
 
     The versions log is partitioned by ``bucket`` (a hash of the transaction
     id, ``buckets`` values) and batch id, so a batch reads only the buckets
-    its transactions fall in.
+    its transactions fall in. A state folder belongs to one streaming
+    checkpoint: batch ids order its contents, so restart a stream with the
+    same checkpoint location and the same state folder.
     """
 
     spark: SparkSession
