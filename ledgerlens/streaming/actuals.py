@@ -11,8 +11,9 @@ with JVM-side DataFrame work only:
    semi-join on the batch's transaction ids;
 3. signed deltas per cell: +new where a version becomes current, -old where
    it replaces one; exact copies and older late versions change nothing;
-4. the batch's deltas, versions and the new monthly snapshot are written
-   into partitions named by the batch id, overwriting only that partition.
+4. the new monthly snapshot (the previous snapshot plus these deltas) and the
+   batch's versions are written into partitions named by the batch id,
+   overwriting only that partition.
 
 A replayed batch (after a crash or restart from the checkpoint) reads only
 earlier batches' versions and rewrites its own partitions with the same
@@ -33,7 +34,7 @@ stream needs periodic compaction of old batches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -63,11 +64,6 @@ _CELLS_SCHEMA = T.StructType([
 
 _REFRESH_SCHEMA = T.StructType([T.StructField("refreshed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
 
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("region_id", T.LongType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("d_actual", T.DecimalType(18, 2)),
-    T.StructField("d_lines", T.LongType()), T.StructField("batch_id", T.LongType())])
-
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
@@ -84,7 +80,7 @@ def _write_partition(df: DataFrame, path: str, *partition_by: str) -> None:
 
 @dataclass
 class CurrentActualsState:
-    """Folders of the versions log and the per-batch cell deltas under ``root``.
+    """Folders of the versions log and the per-batch monthly snapshots under ``root``.
 
     The versions log is partitioned by ``bucket`` (a hash of the transaction
     id, ``buckets`` values) and batch id, so a batch reads only the buckets
@@ -96,15 +92,12 @@ class CurrentActualsState:
     spark: SparkSession
     root: str
     buckets: int = 16
+    _last_batch: int | None = field(default=None, init=False, repr=False)
 
     @property
     def versions_path(self) -> str:
         return f"{self.root}/versions"
 
-    @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/deltas"
-
     @property
     def cells_path(self) -> str:
         """The monthly actuals table: one complete snapshot per batch id."""
@@ -113,20 +106,24 @@ class CurrentActualsState:
     def versions(self) -> DataFrame:
         return _read_or_empty(self.spark, self.versions_path, _VERSION_SCHEMA)
 
-    def deltas(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.deltas_path, _DELTA_SCHEMA)
-
     def snapshots(self) -> DataFrame:
         return _read_or_empty(self.spark, self.cells_path, _CELLS_SCHEMA)
 
     def _snapshot_before(self, batch_id: int) -> DataFrame:
-        """The newest snapshot written by a batch earlier than ``batch_id`` (empty when none)."""
+        """The newest snapshot written by a batch earlier than ``batch_id`` (empty when none).
+
+        The id of the batch this object wrote last is remembered, so only the
+        first batch after a start asks storage.
+        """
         earlier = self.snapshots().filter(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).collect()[0][0]
-        return earlier.filter(F.col("batch_id") == last) if last is not None else earlier
+        if self._last_batch is not None and self._last_batch < batch_id:
+            last = self._last_batch
+        else:
+            last = earlier.agg(F.max("batch_id")).collect()[0][0]
+        return earlier.filter(F.col("batch_id") == last) if last is not None else earlier.limit(0)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of raw lines into the versions log and the cell deltas."""
+        """Fold one micro-batch of raw lines into the monthly snapshot and the versions log."""
         new = latest_by_key(batch.select(*STREAM_COLUMNS), "transaction_id", "loaded_at",
                             ["date_key", "region_id", "net_revenue"])
         new = new.select("transaction_id", "loaded_at", "region_id", key_year("date_key").alias("year"),
@@ -152,19 +149,15 @@ class CurrentActualsState:
         minus = changed.filter(F.col("o_loaded_at").isNotNull()).select(
             F.col("o_region_id").alias("region_id"), F.col("o_year").alias("year"),
             F.col("o_month").alias("month"), (-F.col("o_net_revenue")).alias("d"), F.lit(-1).alias("n"))
-        deltas = (plus.unionByName(minus).groupBy(*REVENUE_CELL)
-                  .agg(money(F.sum("d")).alias("d_actual"), F.sum("n").cast("bigint").alias("d_lines"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        _write_partition(deltas, self.deltas_path)
-        _write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.versions_path,
-                         "bucket", "batch_id")
-        these = self.deltas().filter(F.col("batch_id") == batch_id).select(
-            *REVENUE_CELL, F.col("d_actual").alias("actual"), F.col("d_lines").alias("lines"))
+        these = plus.unionByName(minus).select(*REVENUE_CELL, F.col("d").alias("actual"), F.col("n").alias("lines"))
         base = self._snapshot_before(batch_id).select(*REVENUE_CELL, "actual", "lines")
         snapshot = (base.unionByName(these).groupBy(*REVENUE_CELL)
                     .agg(money(F.sum("actual")).alias("actual"), F.sum("lines").cast("bigint").alias("lines"))
                     .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         _write_partition(snapshot, self.cells_path)
+        _write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.versions_path,
+                         "bucket", "batch_id")
+        self._last_batch = batch_id
 
     def monthly_actuals(self, up_to_batch: int | None = None) -> DataFrame:
         """(region_id, year, month, actual, lines) after ``up_to_batch`` (default: the last batch).
@@ -209,6 +202,7 @@ class ExceptionFeed:
     root: str
     static: ReportInputs
     year: int
+    _last_refresh_id: int | None = field(default=None, init=False, repr=False)
 
     @property
     def snapshots_path(self) -> str:
@@ -224,6 +218,8 @@ class ExceptionFeed:
         return f"{self.root}/refreshes"
 
     def _last_refresh(self, before_batch: int | None = None) -> int | None:
+        if before_batch is not None and self._last_refresh_id is not None and self._last_refresh_id < before_batch:
+            return self._last_refresh_id
         log = _read_or_empty(self.spark, self.refreshes_path, _REFRESH_SCHEMA)
         if before_batch is not None:
             log = log.filter(F.col("batch_id") < before_batch)
@@ -257,6 +253,7 @@ class ExceptionFeed:
                          self.alerts_path)
         done = self.spark.createDataFrame([(True, batch_id)], _REFRESH_SCHEMA)
         _write_partition(done, self.refreshes_path)
+        self._last_refresh_id = batch_id
 
     def current(self) -> DataFrame:
         """The exception snapshot of the last refreshed batch (empty when it left none)."""
