@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from frames import sale, ts, write_star
 from ledgerlens.operators.grid import report_inputs
