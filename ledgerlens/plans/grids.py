@@ -117,11 +117,12 @@ def top_exceptions_from(cells: DataFrame, k: int = 10) -> DataFrame:
     top = scored.orderBy(*order).limit(k)
     unfavourable = (((F.col("area") == "Revenue") & (F.col("actual") < F.col("budget")))
                     | ((F.col("area") == "OpEx") & (F.col("actual") > F.col("budget"))))
-    return top.select(
+    ranked = top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "area", "unit", "month",
         M.pct_tenths(v, "budget").alias("variance_pct"),
-        (~unfavourable).alias("favorable")).orderBy("rank")
+        (~unfavourable).alias("favorable"))
+    return in_report_order(ranked, "rank")
 
 
 def top_exceptions(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
