@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money as M
 from ledgerlens.functions.calendar import period, year_month_label
-from ledgerlens.operators.current import current_sales, current_sales_in
+from ledgerlens.operators.current import current_sales, current_sales_in, distinct_postings
 from ledgerlens.operators.grid import opex_grid, report_inputs, revenue_grid, revenue_plan_cells
 from ledgerlens.operators.variance import in_report_order, sum_by
 from ledgerlens.plans import duckdb_sql as S
@@ -125,27 +125,53 @@ def variance_contribution(spark: SparkSession, root: str, year: int = 2025) -> D
                       M.share("variance", gross).alias("share_of_gross"))
 
 
-def year_end_outlook(spark: SparkSession, root: str, year: int = 2025, cutoff_month: int = 9) -> DataFrame:
-    """Actuals to the cut-off month plus the remaining plan, against the full-year plan."""
-    star = star_scan(spark, root)
-    cur = current_sales_in(star.fact_sales, [year], ["region_id", "net_revenue"])
+def outlook_by_unit(actual: DataFrame, plan: DataFrame, unit: str, cutoff_month: int) -> DataFrame:
+    """Per unit: actuals to the cut-off month, plan for the months after it, and the full-year plan.
+
+    ``actual`` and ``plan`` hold (unit, month, amount) lines of one year; they
+    are stacked and summed in one aggregation. Absent sums are 0.
+    """
     nul = F.lit(None).cast("decimal(18,2)")
-    sales = cur.select("region_id",
-                       F.when(F.col("month") <= cutoff_month, F.col("net_revenue")).alias("atd"),
-                       nul.alias("rest"), nul.alias("full"))
-    plan = star.budget_revenue.filter(F.col("year") == year).select(
-        "region_id", nul.alias("atd"),
-        F.when(F.col("month") > cutoff_month, F.col("budgeted_revenue")).alias("rest"),
-        F.col("budgeted_revenue").alias("full"))
+    a = actual.select(unit, F.when(F.col("month") <= cutoff_month, F.col("amount")).alias("atd"),
+                      nul.alias("rest"), nul.alias("full"))
+    p = plan.select(unit, nul.alias("atd"), F.when(F.col("month") > cutoff_month, F.col("amount")).alias("rest"),
+                    F.col("amount").alias("full"))
     zero = M.zero_money()
-    per = sales.unionByName(plan).groupBy("region_id").agg(
+    per = a.unionByName(p).groupBy(unit).agg(
         *[F.coalesce(M.money(F.sum(c)), zero).alias(c) for c in ("atd", "rest", "full")])
-    named = per.join(star.dim_region.select("region_id", "region_name"), "region_id")
     outlook = M.money(F.col("atd") + F.col("rest"))
-    return named.select(
-        "region_name", F.col("atd").alias("actual_to_date"), F.col("rest").alias("remaining_plan"),
-        outlook.alias("outlook"), F.col("full").alias("full_year_plan"),
-        M.pct(outlook - F.col("full"), "full").alias("outlook_pct"))
+    return per.select(unit, F.col("atd").alias("actual_to_date"), F.col("rest").alias("remaining_plan"),
+                      outlook.alias("outlook"), F.col("full").alias("full_year_plan"),
+                      M.pct(outlook - F.col("full"), "full").alias("outlook_pct"))
+
+
+def year_end_outlook(spark: SparkSession, root: str, year: int = 2025, cutoff_month: int = 9) -> DataFrame:
+    """Revenue actuals to the cut-off month plus the remaining plan, against the full-year plan."""
+    star = star_scan(spark, root)
+    cur = current_sales_in(star.fact_sales, [year], ["region_id", "net_revenue"])
+    actual = cur.select("region_id", "month", F.col("net_revenue").alias("amount"))
+    plan = star.budget_revenue.filter(F.col("year") == year).select(
+        "region_id", "month", F.col("budgeted_revenue").alias("amount"))
+    per = outlook_by_unit(actual, plan, "region_id", cutoff_month)
+    return per.join(star.dim_region.select("region_id", "region_name"), "region_id").select(
+        "region_name", "actual_to_date", "remaining_plan", "outlook", "full_year_plan", "outlook_pct")
+
+
+def opex_year_end_outlook(spark: SparkSession, root: str, year: int = 2025, cutoff_month: int = 9) -> DataFrame:
+    """OpEx spent to the cut-off month plus the remaining plan, against the full-year plan (positive = overspend).
+
+    Postings count once per actual_id; months outside 1-12 are left out.
+    """
+    star = star_scan(spark, root)
+    posts = distinct_postings(star.actual_opex.filter((F.col("year") == year) & F.col("month").between(1, 12)))
+    actual = posts.select("department_id", "month", F.col("actual_amount").alias("amount"))
+    plan = star.budget_opex.filter((F.col("year") == year) & F.col("month").between(1, 12)).select(
+        "department_id", "month", F.col("budgeted_amount").alias("amount"))
+    per = outlook_by_unit(actual, plan, "department_id", cutoff_month)
+    depts = star.dim_department.select("department_id", "department_name", "cost_center")
+    return per.join(depts, "department_id").select(
+        "department_name", "cost_center", "actual_to_date", "remaining_plan", "outlook", "full_year_plan",
+        "outlook_pct")
 
 
 def sales_margin_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -238,3 +264,14 @@ SELECT m.year, m.month, m.revenue, m.gross_profit, {S.pct('m.gross_profit', 'm.r
        {S.pct('m.revenue - a.revenue', 'a.revenue')} AS mom_pct,
        {S.pct('m.revenue - b.revenue', 'b.revenue')} AS yoy_pct
 FROM m LEFT JOIN m a ON a.p = m.p - 1 LEFT JOIN m b ON b.p = m.p - 12 ORDER BY m.year, m.month"""
+
+OPEX_YEAR_END_OUTLOOK_SQL = _B25 + f""",
+u AS (SELECT department_id, CASE WHEN month <= 9 THEN actual_amount END AS atd, NULL::{S.M} AS rest,
+             NULL::{S.M} AS fu FROM post WHERE year = 2025 AND month BETWEEN 1 AND 12
+      UNION ALL SELECT department_id, NULL, CASE WHEN month > 9 THEN budgeted_amount END, budgeted_amount
+      FROM budget_opex WHERE year = 2025 AND month BETWEEN 1 AND 12),
+a AS (SELECT department_id, CAST(coalesce(sum(atd), 0) AS {S.M}) AS atd, CAST(coalesce(sum(rest), 0) AS {S.M}) AS rest,
+             CAST(coalesce(sum(fu), 0) AS {S.M}) AS fu FROM u GROUP BY department_id)
+SELECT department_name, cost_center, atd AS actual_to_date, rest AS remaining_plan,
+       CAST(atd + rest AS {S.M}) AS outlook, fu AS full_year_plan, {S.pct('atd + rest - fu', 'fu')} AS outlook_pct
+FROM a JOIN dim_department USING (department_id)"""

@@ -96,3 +96,11 @@ def test_opex_grid_counts_each_posting_once(spark, tmp_path):
     root = _opex_star(spark, str(tmp_path), [1, 2], creep=False)
     got = {r.month: (r.budget, r.actual, r.exception) for r in grids.opex_grid_flags(spark, root).collect()}
     assert got == {1: (D("90000.00"), D("90000.00"), ""), 2: (D("90000.00"), D("90000.00"), "")}
+
+
+def test_opex_outlook_adds_remaining_plan(spark, tmp_path):
+    root = _opex_star(spark, str(tmp_path), list(range(1, 13)), creep=False)
+    row = trends.opex_year_end_outlook(spark, root, cutoff_month=9).first()
+    assert (row.department_name, row.actual_to_date, row.remaining_plan, row.full_year_plan) == (
+        "Admin", D("810000.00"), D("270000.00"), D("1080000.00"))
+    assert row.outlook == D("1080000.00") and row.outlook_pct == 0.0
