@@ -164,3 +164,24 @@ def test_posting_reversals_count_pairs_without_pairing(spark):
                                         r.net_amount) for r in jobs.posting_reversals(df).collect()}
     assert got == {(10, 1): (4, 1, D("50.00"), 1, D("43.00")), (11, 1): (1, 0, D("0.00"), 1, D("-50.00")),
                    (10, 2): (1, 0, D("0.00"), 0, D("50.00"))}
+
+
+def test_table_load_modes(spark, tmp_path):
+    from ledgerlens.sources.tables import table_load
+    df = spark.createDataFrame([(2024, 1), (2025, 2)], "year int, v int")
+    path = str(tmp_path / "t")
+    table_load(df, path, partition_by=["year"])
+    with pytest.raises(Exception):
+        table_load(df, path)                       # an existing table is never replaced by default
+    table_load(df, path, mode="append", partition_by=["year"])
+    assert spark.read.parquet(path).count() == 4
+    table_load(df, path, mode="overwrite", partition_by=["year"])
+    assert spark.read.parquet(path).count() == 2
+    with pytest.raises(ValueError):
+        table_load(df, path, mode="replace")
+
+
+def test_each_run_gets_its_own_folder(spark):
+    from ledgerlens.sources.workspace import run_dir, shared_dir
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(shared_dir(spark))
