@@ -62,12 +62,9 @@ def reference_checks(table: str, df: DataFrame, refs: Sequence[Reference],
                                 F.col(r.target_column).cast("bigint").alias("value")).distinct()
         for r in refs])
     missing = counts.join(targets, ["column_name", "value"], "left_anti")
-    per_column = missing.groupBy("column_name").agg(F.sum("count").alias("violations"))
-    names = F.array(*[F.lit(r.column) for r in refs])
-    every = df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
-    return (every.join(per_column, "column_name", "left")
-            .select(F.lit(table).alias("table_name"), "column_name", F.lit("references").alias("check"),
-                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
+    per_column = missing.agg(*[F.sum(F.when(F.col("column_name") == r.column, F.col("count"))).alias(r.column)
+                               for r in refs])
+    return _rows(table, "references", per_column, [r.column for r in refs])
 
 
 def constraint_audit(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> DataFrame:
