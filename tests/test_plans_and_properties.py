@@ -154,3 +154,15 @@ def test_hot_copy_group_is_collapsed_before_any_shuffle(spark, sf001):
         first_exchange = plan.rfind("Exchange")
         assert "RepartitionByExpression" not in plan and "repartition" not in plan.lower()
         assert "HashAggregate" in plan[first_exchange:]  # a partial aggregate sits below the first shuffle
+
+
+READ_ONLY_REPORTS = [(m, n[:-4].lower()) for m in (standard, grids, trends, sales)
+                     for n in sorted(dir(m)) if n.endswith("_SQL")]
+
+
+@pytest.mark.parametrize("module,function", READ_ONLY_REPORTS, ids=[f for _, f in READ_ONLY_REPORTS])
+def test_every_report_plan_stays_in_the_jvm(spark, sf001, module, function):
+    plan = _plan(getattr(module, function)(spark, sf001))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas",
+                "MapInPandas"):
+        assert bad not in plan
