@@ -6,13 +6,12 @@ threshold. The join is exact and partitions the sets vertically:
 1. *Fragments.* All shingles have one global order, that of their hashes. It is
    cut into more fragments than two linked sets can differ in shingles, so linked
    sets agree in at least one whole fragment. Documents meet on equal fragments.
-2. *Pivots.* Among the documents that meet, the one with the smallest id is the
-   pivot. Only it is compared with the others: as many pairs as documents, never
-   all pairs of a group. The overlap of a pair is counted fragment by fragment
-   and summed.
-3. *Refinement.* Two documents that are not both linked to their pivot can only
-   link with each other if they differ from the pivot in a common shingle. They
-   meet again on such shingles, and step 2 repeats until nobody meets.
+2. *Families.* Those that meet on a fragment join the family of the smallest id
+   among them: one row for each document and family, never all pairs of a group.
+3. *Partial overlaps.* In a family, each fragment of the order gives every pair its
+   partial overlap in one matrix product; the products add up to the whole
+   overlaps. A large family is cut into blocks, and each pair of blocks is a task's
+   work of its own. Only the links that connect a block leave it.
 
 Equal sets are one class from the start. Links join into components.
 """
@@ -35,6 +34,10 @@ ORDER_BITS = 48
 _BYTES = ORDER_BITS // 8
 #: Documents of like size share their cuts: a size class reaches up to this ratio.
 SIZE_RATIO = 1.5
+#: A block of a family holds about so many documents and shingles; two blocks meet at a time.
+BLOCK_DOCS, BLOCK_SHINGLES = 256, 1_000_000
+#: Cells of the matrix of documents and shingles that is multiplied at a time.
+CELLS = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,73 +152,85 @@ def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view(np.uint64).ravel(), np.repeat(np.arange(len(column)), np.diff(offsets) // _BYTES)
 
 
-def _compare(numerator: int, denominator: int):
-    threshold = numerator / denominator
-    apart = (1 - threshold) / (1 + threshold)
-
-    def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, top = batch.num_rows, np.uint64(ORDER_BITS)
-        a, in_a = _unpacked(batch.column("of_pivot"))
-        b, in_b = _unpacked(batch.column("of_doc"))
-        n, m = np.bincount(in_a, minlength=rows), np.bincount(in_b, minlength=rows)
-        # one sort brings equal shingles of a pair together; those of the document alone come first, then those of the pivot alone
-        keys = np.concatenate([in_a.astype(np.uint64) << top | a, in_b.astype(np.uint64) << top | b])
-        order = np.argsort(keys, kind="stable")
-        keys, mine = keys[order], order >= len(a)
-        twin = np.zeros(len(keys) + 1, bool)
-        twin[1:-1] = keys[1:] == keys[:-1]
-        row = (keys >> top).astype(np.int64)
-        common = np.bincount(row[twin[:-1]], minlength=rows)
-        linked = denominator * common >= numerator * (n + m - common)
-        alone = ~(twin[1:] | twin[:-1])
-        row, keys, mine = row[alone], keys[alone], mine[alone]
-        order = np.lexsort((~mine, row))
-        row, keys = row[order], keys[order]
-        sizes = np.bincount(row, minlength=rows)
-        nth = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
-        most = np.where(linked, sizes, np.floor(m * (1 + 1 / threshold) * apart + 1e-6) + 1)
-        sent = nth < most[row]
-        row, keys = row[sent], keys[sent]
-        pivot, path = (batch.column(c).to_numpy() for c in ("pivot", "doc_id"))
-        meet = mix((keys & np.uint64((1 << ORDER_BITS) - 1)) + mix(pivot[row].view(np.uint64)))
-        nothing = np.zeros(int(linked.sum()), np.int64)
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([nothing, meet.view(np.int64)])), pa.array(np.concatenate([path[linked], path[row]])),
-                pa.array(np.concatenate([pivot[linked], np.zeros(len(row), np.int64)]), mask=np.arange(len(nothing) + len(row)) >= len(nothing)),
-                pa.array(np.concatenate([linked[linked], linked[row]])),
-            ],
-            names=["meet", "doc_id", "pivot", "linked"],
-        )
+def _overlaps(shingles: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """Shingles that each pair of rows has in common, counted in each fragment of the order and summed."""
+    order = np.argsort(shingles, kind="stable")
+    shingles, row = shingles[order], row[order]
+    new = np.ones(len(shingles), bool)
+    new[1:] = shingles[1:] != shingles[:-1]
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1 if len(column) else new
+    row, new = row[shared], new[shared]
+    column = np.cumsum(new) - 1
+    total, width = np.zeros((rows, rows)), max(1, CELLS // rows)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        lo, hi = np.searchsorted(column, [start, start + width])
+        part = np.zeros((rows, int(column[hi - 1]) - start + 1), np.float32)
+        part[row[lo:hi], column[lo:hi] - start] = 1
+        total += part @ part.T
+    return total.astype(np.int64)
+
+
+def _links(numerator: int, denominator: int):
+    def linked(rows: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        """Each document with the first one that it reaches through links among these rows."""
+        table = pa.Table.from_batches(rows).combine_chunks()
+        docs = table.column("doc_id").to_numpy()
+        shingles, row = _unpacked(table.column("shingles").chunk(0))
+        common, n = _overlaps(shingles, row, len(docs)), np.bincount(row, minlength=len(docs))
+        link = denominator * common >= numerator * (n[:, None] + n - common)
+        np.fill_diagonal(link, True)
+        reach = np.arange(len(docs))
+        while True:
+            least = np.where(link, reach, len(docs)).min(axis=1)
+            if (least == reach).all():
+                return docs, docs[reach]
+            reach = least
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "of_pivot", 2 << 20):
-            yield from (pairs(x) for x in slices(iter([batch]), "of_doc", 2 << 20))
+        held: list[pa.RecordBatch] = []
+        last, found = None, []
+
+        def told() -> pa.RecordBatch:
+            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in ("pivot", "one", "two")], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)] if len(keys) else []
+            for start, stop in zip(cuts, cuts[1:], strict=False):
+                key = tuple(keys[start])
+                if held and key != last:
+                    found.append(linked(held))
+                    held = []
+                held.append(batch.slice(start, stop - start))
+                last = key
+            if found:
+                yield told()
+        if held:
+            found.append(linked(held))
+            yield told()
 
     return task
 
 
 def shingle_links(texts: DataFrame, size: int, numerator: int, denominator: int, classes: DataFrame) -> DataFrame:
-    """Links `(a, b)` that connect all linked documents; `classes` names one document for each set."""
+    """Links `(a, b)` that connect all linked documents; `classes` names one document for each set, and the set's size."""
     meets = texts.mapInArrow(_fragments(size, numerator / denominator), "meet long, doc_id long")
     pivots = meets.groupBy("meet").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last").drop("last")
-    found = meets.join(pivots, "meet").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
-    named = found.join(classes, "doc_id").select("pivot", F.col("class").alias("doc_id"))
-    named = named.join(classes.withColumnRenamed("doc_id", "pivot"), "pivot").select(F.col("class").alias("pivot"), "doc_id")
-    pairs = stored(named.where("pivot <> doc_id").distinct(), "shingle-pairs")
-    ids = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
-    sets = stored(with_ids(texts, ids, "doc_id").mapInArrow(_packed_sets(size), "doc_id long, shingles binary"), "shingle-sets")
-    links = None
-    while not pairs.isEmpty():
-        both = pairs.join(sets.withColumnRenamed("shingles", "of_doc"), "doc_id").join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
-        told = stored(both.mapInArrow(_compare(numerator, denominator), "meet long, doc_id long, pivot long, linked boolean"), "shingle-links")
-        new = told.where("pivot IS NOT NULL").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-        links = new if links is None else links.union(new)
-        again = told.where("pivot IS NULL").select("meet", "doc_id", "linked")
-        pivots = again.groupBy("meet").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.min("linked").alias("settled"))
-        pivots = pivots.where("pivot < last AND NOT settled").select("meet", "pivot")
-        pairs = stored(again.join(pivots, "meet").where("doc_id <> pivot").select("pivot", "doc_id").distinct(), "shingle-pairs")
-    return links if links is not None else pairs.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+    found = meets.join(pivots, "meet").select("pivot", "doc_id").distinct()
+    named = found.join(classes, "doc_id").select("pivot", F.col("class").alias("doc_id"), "n_shingles")
+    named = named.join(classes.select(F.col("doc_id").alias("pivot"), "class"), "pivot").select(F.col("class").alias("pivot"), "doc_id", "n_shingles")
+    families = stored(named.distinct(), "shingle-families")
+    sizes = families.groupBy("pivot").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles")).where("docs > 1")
+    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES))
+    placed = families.join(sizes.select("pivot", blocks.alias("blocks")), "pivot").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    placed = placed.select("pivot", "doc_id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    placed = placed.select("pivot", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    sets = with_ids(texts, families.select("doc_id").distinct(), "doc_id").mapInArrow(_packed_sets(size), "doc_id long, shingles binary")
+    met = placed.join(sets, "doc_id").repartition("pivot", "one", "two").sortWithinPartitions("pivot", "one", "two")
+    return met.mapInArrow(_links(numerator, denominator), "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 5, numerator: int = 80, denominator: int = 100) -> DataFrame:
@@ -232,7 +247,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, numerator: int =
     profiles = stored(texts.mapInArrow(_profiles(size), "doc_id long, n_shingles long, one long, two long"), "shingle-profiles")
     real = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
     named = real.groupBy("n_shingles", "one", "two").agg(F.min("doc_id").alias("class"))
-    classes = stored(real.join(named, ["n_shingles", "one", "two"]).select("doc_id", "class").distinct(), "shingle-classes")
+    classes = stored(real.join(named, ["n_shingles", "one", "two"]).select("doc_id", "class", "n_shingles").distinct(), "shingle-classes")
     links = shingle_links(texts.where("doc_id IS NOT NULL AND text IS NOT NULL"), size, numerator, denominator, classes)
     joined = components(links.union(classes.select("doc_id", "class")), "shingle-components")
     return profiles.join(joined, profiles.doc_id == joined.node, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
