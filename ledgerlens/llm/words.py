@@ -22,6 +22,8 @@ _BASE = _U(0x9E3779B97F4A7C15)
 _BASE_INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+_NO_LETTER = np.zeros(256, bool)
+_NO_LETTER[[i for i in range(128) if not chr(i).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -80,13 +82,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of every text; `lower` folds A-Z to a-z first."""
+def words_of(texts: pa.Array, lower: bool = False, letters: bool = False) -> Words:
+    """Find and hash the words of every text.
+
+    `lower` folds A-Z to a-z first; with `letters`, ASCII punctuation separates words as space does.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     n = len(data)
-    inside = ~_SEPARATOR[data]
+    inside = ~(_NO_LETTER if letters else _SEPARATOR)[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     opens, closes = inside.copy(), inside.copy()
