@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import small, stored
+
 LEVELS = ("domain", "lang", "source")
 #: Buckets of the seeded order of each source.
 BUCKETS = 4096
@@ -80,6 +82,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, dict[str, float]], shar
     leaves = source_budgets(sizes, F.lit(float(total) * share), weights)
     whole = F.when(F.col("tokens") > 0, F.least(F.lit(epochs), F.floor((F.col("budget") + 1e-6) / F.col("tokens")))).otherwise(1).cast("int")
     leaves = leaves.select("mix_leaf", whole.alias("mix_whole"), (F.col("budget") - whole * F.col("tokens") + 1e-6).alias("rest"))
+    leaves = small(stored(leaves, "source-budgets"))
 
     # in the epoch that a budget does not fill: whole buckets first, then rows of the bucket in which it ends
     last = light.join(leaves, "mix_leaf").withColumn("place", place(F.col("mix_whole"))).withColumn("bucket", bucket(F.col("place")))
@@ -90,7 +93,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, dict[str, float]], shar
     within = F.sum("mix_tokens").over(Window.partitionBy("mix_leaf").orderBy("place", "doc_id"))  # equal rows count together
     taken = edge.withColumn("upto", F.col("before") + within).where("upto <= rest").groupBy("mix_leaf").agg(F.max(F.struct("place", "doc_id")).alias("mix_last"))
     plan = leaves.join(counted.select("mix_leaf", F.col("end.bucket").alias("mix_end")), "mix_leaf", "left").join(taken, "mix_leaf", "left")
-    plan = plan.select("mix_leaf", "mix_whole", "mix_end", "mix_last")
+    plan = small(stored(plan.select("mix_leaf", "mix_whole", "mix_end", "mix_last"), "source-prefixes"))
 
     rows = rows.join(plan, "mix_leaf").withColumn("mix_place", place(F.col("mix_whole"))).withColumn("mix_bucket", bucket(F.col("mix_place")))
     inside = F.col("mix_end").isNull() | (F.col("mix_bucket") < F.col("mix_end"))

@@ -29,11 +29,7 @@ _SYMBOLS = 2 + 18  # order 2, order 1, then bit lengths 0 to 17
 _TOP, _LOW, _SHIFT = _U(48), _U((1 << 40) - 1), _U(16)
 #: A count grows by _STEP; counts of a model are halved beyond _MOST.
 _STEP, _MOST = 24, 1 << 14
-_LENGTHS = np.array([int(i).bit_length() for i in range(1 << 12)], np.int64)
-
-
-def _bit_length(ids: np.ndarray) -> np.ndarray:
-    return np.where(ids < 1 << 12, _LENGTHS[ids & 0xFFF], _LENGTHS[ids >> 12] + 12)
+_LENGTHS = np.ceil(np.log2(np.arange(1 << 17) + 1)).astype(np.int64)  # bits of each id
 
 
 class _Model:
@@ -104,7 +100,7 @@ def encode(blocks: list[np.ndarray]) -> list[bytes]:
             model.keep(live)
         now, lo, width, lane = ids[t, :live], low[:live], size[:live], model.lane
         a, b, upto = model.predict()
-        bits = _bit_length(now)
+        bits = _LENGTHS.take(now)
         symbol = np.where(a == now + 1, 0, np.where(b == now + 1, 1, bits + 2))
         end = upto[lane, symbol]
         start = np.where(symbol > 0, upto[lane, symbol - 1], 0)

@@ -21,6 +21,11 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def small(frame: DataFrame) -> DataFrame:
+    """A stored table for a join: sent to every executor if it has few rows, else joined by a shuffle."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_IDS // 10 else frame
+
+
 def with_ids(frame: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows whose `column` is in the one-column table `ids`, without a shuffle of `frame` if there are few ids."""
     return frame.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, column, "left_semi")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from ledgerlens.llm.range_coder import BLOCK, decode, encode
 from ledgerlens.llm.tables import stored
 from ledgerlens.llm.words import slices, words_of
 
-#: Bytes of text encoded at a time, blocks decoded at a time, and words whose tokens a task remembers.
-SLICE, BLOCKS, REMEMBERED = 16 << 20, 2048, 1_000_000
+#: Blocks coded at a time, words given to the tokenizer at a time, and words whose tokens a worker remembers.
+BLOCKS, WORDS, REMEMBERED = 2048, 20_000, 2_000_000
 ROWS = "part int, nth long, n_tokens long, docs array<long>, lengths array<long>, blocks array<binary>"
 
 
@@ -59,7 +60,7 @@ class WordTokens:
         new = ~np.isin(distinct, self.known, assume_unique=True)
         data = words.data.tobytes()
         strings = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        found = [e.ids for i in range(0, len(strings), WORDS) for e in self.tokenizer.encode_batch_fast(strings[i : i + WORDS], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         fresh = np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum()))
         keys = np.concatenate([self.known, distinct[new]])
@@ -92,6 +93,12 @@ class TextTokens:
         return np.array([t for ids in found for t in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
 
+@functools.lru_cache(maxsize=1)
+def text_encoder(model: str) -> WordTokens | TextTokens:
+    """One for each Python worker, so that words are remembered from task to task."""
+    return (WordTokens if splits_at_space(model) else TextTokens)(model)
+
+
 def splits_at_space(model: str) -> bool:
     """Whether the tokenizer drops white space before it looks for tokens."""
     import json
@@ -112,30 +119,36 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int) -> DataFra
     with open(tokenizer, encoding="utf-8") as file:
         model = file.read()
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    by_words = splits_at_space(model)
+
+    def rows(part: int, nth: int, docs: list, lengths: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+        """Whole documents up to some blocks make a row; a longer document is a row of its own."""
+        upto, cuts = np.cumsum(lengths), [0]
+        while cuts[-1] < len(docs):
+            done = upto[cuts[-1] - 1] if cuts[-1] else 0
+            cuts.append(max(cuts[-1] + 1, int(np.searchsorted(upto, done + 32 * BLOCK, side="right"))))
+        parts = [tokens[upto[a - 1] if a else 0 : upto[b - 1]] for a, b in zip(cuts, cuts[1:], strict=False)]
+        split = [[p[i : i + BLOCK] for i in range(0, len(p), BLOCK)] for p in parts]
+        flat = [b for s in split for b in s]
+        coded = iter([c for i in range(0, len(flat), BLOCKS) for c in encode(flat[i : i + BLOCKS])])
+        found = [
+            {"part": part, "nth": nth + i, "n_tokens": len(p), "docs": docs[a:b], "lengths": lengths[a:b].tolist(), "blocks": [next(coded) for _ in s]}
+            for i, (a, b, p, s) in enumerate(zip(cuts, cuts[1:], parts, split, strict=False))
+        ]
+        return pa.RecordBatch.from_pylist(found, schema=_ROWS)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, nth = (WordTokens if by_words else TextTokens)(sent.value), 0
-        for batch in slices(batches, size=SLICE):
-            tokens, lengths = words.encode(batch.column("text"), end)
-            upto = np.cumsum(lengths)
-            docs = batch.column("doc_id").to_pylist()
-            # whole documents up to some blocks make a row; a longer document is a row of its own
-            cuts = [0]
-            while cuts[-1] < len(docs):
-                done = upto[cuts[-1] - 1] if cuts[-1] else 0
-                cuts.append(max(cuts[-1] + 1, int(np.searchsorted(upto, done + 32 * BLOCK, side="right"))))
-            parts = [tokens[upto[a - 1] if a else 0 : upto[b - 1]] for a, b in zip(cuts, cuts[1:], strict=False)]
-            split = [[p[i : i + BLOCK] for i in range(0, len(p), BLOCK)] for p in parts]
-            flat = [b for s in split for b in s]
-            coded = iter([c for i in range(0, len(flat), BLOCKS) for c in encode(flat[i : i + BLOCKS])])
-            part = pa_task()
-            rows = [
-                {"part": part, "nth": nth + i, "n_tokens": len(p), "docs": docs[a:b], "lengths": lengths[a:b].tolist(), "blocks": [next(coded) for _ in s]}
-                for i, (a, b, p, s) in enumerate(zip(cuts, cuts[1:], parts, split, strict=False))
-            ]
-            nth += len(rows)
-            yield pa.RecordBatch.from_pylist(rows, schema=_ROWS)
+        encoder, part, nth = text_encoder(sent.value), TaskContext.get().partitionId(), 0  # partitions are in order of doc_id
+        docs, lengths, tokens = [], [], []
+        for batch in slices(batches):
+            found, sizes = encoder.encode(batch.column("text"), end)
+            docs += batch.column("doc_id").to_pylist()
+            lengths.append(sizes)
+            tokens.append(found)
+            if sum(map(len, tokens)) >= 0.9 * BLOCKS * BLOCK:
+                yield (out := rows(part, nth, docs, np.concatenate(lengths), np.concatenate(tokens)))
+                docs, lengths, tokens, nth = [], [], [], nth + out.num_rows
+        if docs:
+            yield rows(part, nth, docs, np.concatenate(lengths), np.concatenate(tokens))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -145,13 +158,6 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int) -> DataFra
 _ROWS = pa.schema([("part", pa.int32()), ("nth", pa.int64()), ("n_tokens", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary()))])
 
 
-def pa_task() -> int:
-    """The partition that this task writes; partitions are in order of `doc_id`."""
-    from pyspark import TaskContext
-
-    return TaskContext.get().partitionId()
-
-
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def told(rows: list[dict]) -> pa.RecordBatch:
         flat = [b for r in rows for b in r["blocks"]]
@@ -167,7 +173,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             held.append(row)
-            if sum(len(r["blocks"]) for r in held[-64:]) >= BLOCKS or len(held) >= 64:
+            if sum(len(r["blocks"]) for r in held) >= 0.9 * BLOCKS:
                 yield told(held)
                 held = []
     if held:
