@@ -85,6 +85,12 @@ def change_ratio(variance: Column | str, base: Column | str) -> Column:
     return F.when(b != 0, v / b)
 
 
+def severity(variance: Column | str, base: Column | str) -> Column:
+    """|variance / base| for ranking: equal ratios give equal numbers, as whole cents are divided."""
+    v, b = cents(variance).cast("double"), cents(base).cast("double")
+    return F.when(b != 0, F.abs(v / b))
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """part / whole as a double; NULL when the whole is 0."""
     return change_ratio(part, whole)

@@ -38,8 +38,9 @@ class VarianceRule:
         if self.mode == "absolute":
             return F.when(M.beyond(variance, budget, t), F.lit(self.flag)).otherwise(F.lit(self.ok))
         if self.mode == "directional":
-            return (F.when(M.above(variance, budget, t), F.lit(self.over))
-                    .when(M.below(variance, budget, t), F.lit(self.under))
+            planned = (F.col(budget) if isinstance(budget, str) else budget) != 0
+            return (F.when(planned & M.above(variance, budget, t), F.lit(self.over))
+                    .when(planned & M.below(variance, budget, t), F.lit(self.under))
                     .otherwise(F.lit(self.ok)))
         if self.mode == "ratio":
             return (F.when(M.ratio_above(variance, budget, t), F.lit(self.over))

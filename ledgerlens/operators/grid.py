@@ -49,9 +49,10 @@ def actual_cells_of_current(current: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def opex_plan_cells(budget_opex: DataFrame, years: Sequence[int] | None) -> DataFrame:
-    """(department_id, year, month, budget): OpEx plan lines per cell, months 1-12."""
-    plan = _years(budget_opex, years).filter(F.col("month").between(1, 12))
+def opex_plan_cells(budget_opex: DataFrame, years: Sequence[int] | None, calendar: bool = True) -> DataFrame:
+    """(department_id, year, month, budget): OpEx plan lines per cell, months 1-12 unless ``calendar`` is off."""
+    plan = _years(budget_opex, years)
+    plan = plan.filter(F.col("month").between(1, 12)) if calendar else plan
     return plan.groupBy(*OPEX_CELL).agg(money(F.sum("budgeted_amount")).alias("budget"))
 
 

@@ -112,7 +112,7 @@ def top_exceptions_from(cells: DataFrame, k: int = 10) -> DataFrame:
     """The k cells with the largest |ratio|, ranked; a top-k report, so the limit is the feature."""
     v = F.col("actual") - F.col("budget")
     scored = (cells.filter(F.col("budget") != 0)
-              .withColumn("_mag", F.abs(M.change_ratio(v, "budget"))))
+              .withColumn("_mag", M.severity(v, "budget")))
     order = [F.col("_mag").desc(), F.col("area"), F.col("unit"), F.col("month")]
     top = scored.orderBy(*order).limit(k)
     unfavourable = (((F.col("area") == "Revenue") & (F.col("actual") < F.col("budget")))
@@ -321,7 +321,7 @@ FROM rev_grid"""
 OPEX_GRID_FLAGS_SQL = _B + f"""
 SELECT department_name, month, budget, actual, CAST(actual - budget AS {S.M}) AS variance,
        {S.plan_ratio('actual', 'budget')} AS ratio,
-       CASE WHEN actual - budget > 0.05 * budget THEN 'OVERSPEND'
+       CASE WHEN budget = 0 THEN '' WHEN actual - budget > 0.05 * budget THEN 'OVERSPEND'
             WHEN actual - budget < -0.05 * budget THEN 'UNDERSPEND' ELSE '' END AS exception
 FROM opex_grid"""
 
@@ -349,7 +349,7 @@ SELECT department_name, cost_center, CAST(sum(budget) AS {S.M}) AS budget,
 FROM opex_grid GROUP BY department_name, cost_center"""
 
 TOP_EXCEPTIONS_SQL = _B + f""",
-s AS (SELECT *, abs(CAST(actual - budget AS DOUBLE) / CAST(budget AS DOUBLE)) AS mag
+s AS (SELECT *, abs(CAST((actual - budget) * 100 AS DOUBLE) / CAST(budget * 100 AS DOUBLE)) AS mag
       FROM cells WHERE budget <> 0)
 SELECT CAST(row_number() OVER (ORDER BY mag DESC, area, unit, month) AS INTEGER) AS rank,
        area, unit, month, {S.pct1(_V, 'budget')} AS variance_pct,

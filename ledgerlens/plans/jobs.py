@@ -161,7 +161,7 @@ SCENARIO_FACTORS = {
 
 def opex_scenario_overlay(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """The OpEx plan per department-month with its scenario factor and scenario amount."""
-    cells = opex_plan_cells(star_scan(spark, root).budget_opex, [year])
+    cells = opex_plan_cells(star_scan(spark, root).budget_opex, [year], calendar=False)
     return scenario_overlay(cells, SCENARIO_FACTORS).select(
         "department_id", "month", "budget", "factor", "scenario_amount")
 

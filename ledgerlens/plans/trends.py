@@ -36,19 +36,25 @@ def _label(p: F.Column) -> F.Column:
     return year_month_label(F.floor((p - 1) / 12).cast("int"), (F.pmod(p - 1, F.lit(12)) + 1).cast("int"))
 
 
-def creep_runs(grid: DataFrame, unit: str, min_months: int = 6, max_step: float = 3.0) -> DataFrame:
+def creep_runs(grid: DataFrame, unit: str, min_months: int = 6, max_step: int = 3) -> DataFrame:
     """Runs of consecutive periods in which the variance percent rises by (0, max_step] each period.
 
     ``grid`` has unit, year, month, budget, actual, unique on (unit, year, month).
+    Steps are compared exactly, by products of whole cents.
     """
     cells = (grid.withColumn("_p", period())
-             .withColumn("_pct", M.pct(F.col("actual") - F.col("budget"), "budget")))
+             .withColumn("_pct", M.pct(F.col("actual") - F.col("budget"), "budget"))
+             .withColumn("_v", M.cents(F.col("actual") - F.col("budget")).cast("decimal(18,0)"))
+             .withColumn("_b", M.cents("budget").cast("decimal(18,0)")))
     w = Window.partitionBy(unit).orderBy("_p")
     prev = (cells.withColumn("_prev_p", F.lag("_p").over(w))
-            .withColumn("_prev_pct", F.lag("_pct").over(w)))
-    step = F.col("_pct") - F.col("_prev_pct")
+            .withColumn("_prev_pct", F.lag("_pct").over(w))
+            .withColumn("_prev_v", F.lag("_v").over(w)).withColumn("_prev_b", F.lag("_b").over(w)))
+    # v/b - v'/b' = rise / area, with both multiplied by the sign of the area
+    area = F.col("_b") * F.col("_prev_b")
+    rise = (F.col("_v") * F.col("_prev_b") - F.col("_prev_v") * F.col("_b")) * F.signum(area).cast("int")
     creeping = prev.filter((F.col("_prev_p") == F.col("_p") - 1) & F.col("_pct").isNotNull()
-                           & F.col("_prev_pct").isNotNull() & (step > 0) & (step <= F.lit(max_step)))
+                           & F.col("_prev_pct").isNotNull() & (rise > 0) & (rise * 100 <= F.abs(area) * max_step))
     island = creeping.withColumn("_island", F.col("_p") - F.row_number().over(w))
     runs = island.groupBy(unit, "_island").agg(
         F.min("_p").alias("_first"), F.max("_p").alias("_last"),
@@ -204,11 +210,14 @@ SELECT department_name, year, month, budget, actual, ytd_budget, ytd_actual,
        {S.pct('ytd_actual - ytd_budget', 'ytd_budget')} AS ytd_pct FROM y"""
 
 CREEP_DETECTION_SQL = _B + f""",
-c AS (SELECT department_name, year * 12 + month AS p, {S.pct('actual - budget', 'budget')} AS pct FROM opex_grid),
-l AS (SELECT *, lag(p) OVER (PARTITION BY department_name ORDER BY p) AS pp,
+c AS (SELECT department_name, year * 12 + month AS p, {S.pct('actual - budget', 'budget')} AS pct,
+             CAST((actual - budget) * 100 AS HUGEINT) AS v, CAST(budget * 100 AS HUGEINT) AS b FROM opex_grid),
+l AS (SELECT *, lag(v) OVER (PARTITION BY department_name ORDER BY p) AS pv,
+             lag(b) OVER (PARTITION BY department_name ORDER BY p) AS pb, lag(p) OVER (PARTITION BY department_name ORDER BY p) AS pp,
              lag(pct) OVER (PARTITION BY department_name ORDER BY p) AS ppct FROM c),
 k AS (SELECT *, p - row_number() OVER (PARTITION BY department_name ORDER BY p) AS isl FROM l
-      WHERE pp = p - 1 AND pct IS NOT NULL AND ppct IS NOT NULL AND pct - ppct > 0 AND pct - ppct <= 3.0),
+      WHERE pp = p - 1 AND pct IS NOT NULL AND ppct IS NOT NULL AND (v * pb - pv * b) * sign(b * pb) > 0
+            AND (v * pb - pv * b) * sign(b * pb) * 100 <= 3 * abs(b * pb)),
 r AS (SELECT department_name, min(p) AS f, max(p) AS la, arg_min(ppct, p) AS sp, arg_max(pct, p) AS ep
       FROM k GROUP BY department_name, isl)
 SELECT department_name,
