@@ -13,7 +13,7 @@ Everything runs as Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import small, stored, with_ids
@@ -85,8 +85,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     longer = tried.select(surrounding(length - 1).alias("meet"), "hash", F.lit(True).alias("longer"), "gap")
     meets = own.union(longer).repartition("meet").distinct()
     # of the lines of one length around a gap, the others of that length and the longer ones are partners
-    counted = meets.groupBy("meet").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("longer").alias("none_shorter")).where("low < high AND NOT none_shorter")
-    met = stored(meets.join(counted.select("meet"), "meet"), "line-meetings")
+    around = Window.partitionBy("meet")
+    counted = meets.withColumns({"low": F.min("hash").over(around), "high": F.max("hash").over(around), "none_shorter": F.min("longer").over(around)})
+    met = stored(counted.where("low < high AND NOT none_shorter").drop("low", "high", "none_shorter"), "line-meetings")
     a, b = met.where("NOT longer").select("meet", F.col("hash").alias("a"), "gap"), met.select("meet", F.col("hash").alias("b"), "longer")
     pairs = stored(a.join(b, "meet").where("a < b OR (longer AND a <> b)").select("a", "b", "gap", "longer").distinct(), "line-pairs")
     ids = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
