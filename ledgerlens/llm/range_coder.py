@@ -137,14 +137,14 @@ def decode(coded: list[bytes]) -> list[np.ndarray]:
     lanes, longest = len(order), int(sizes[0]) if len(order) else 0
     if longest > BLOCK:
         raise ValueError("a block names more ids than a block has")
-    words = np.zeros((lanes, max([0, *(len(c) for c in coded)]) // 2 + 8), _U)
+    words = np.zeros((lanes, max([0, *(len(c) for c in coded)]) // 2 + 8), np.uint16)
     for lane, i in enumerate(order):
         own = np.frombuffer(coded[i], "<u2", offset=8)
         words[lane, : len(own)] = own
     model, low, size = _Model(lanes), np.zeros(lanes, _U), np.full(lanes, ~_U(0))
     code, at = np.zeros(lanes, _U), np.full(lanes, 4)
     for k in range(4):
-        code = code << _SHIFT | words[:, k]
+        code = code << _SHIFT | words[:, k].astype(_U)
     ids = np.zeros((longest, lanes), np.int32)
     for t in range(longest):
         live = int(np.searchsorted(-sizes, -t))
@@ -168,7 +168,7 @@ def decode(coded: list[bytes]) -> list[np.ndarray]:
         now &= 0x1FFFF
         out = _settle(lo, width)
         while len(out):
-            value[out] = value[out] << _SHIFT | words[out, np.minimum(at[out], words.shape[1] - 1)]
+            value[out] = value[out] << _SHIFT | words[out, np.minimum(at[out], words.shape[1] - 1)].astype(_U)
             at[out] += 1
             lo[out] <<= _SHIFT
             width[out] = width[out] << _SHIFT

@@ -23,7 +23,7 @@ from ledgerlens.llm.tables import stored
 from ledgerlens.llm.words import slices, words_of
 
 #: Blocks coded at a time, words given to the tokenizer at a time, and words whose tokens a worker remembers.
-BLOCKS, WORDS, REMEMBERED = 2048, 20_000, 2_000_000
+BLOCKS, WORDS, REMEMBERED = 1024, 20_000, 1_000_000
 ROWS = "part int, nth long, n_tokens long, docs array<long>, lengths array<long>, blocks array<binary>"
 
 
