@@ -34,6 +34,8 @@ ORDER_BITS = 48
 _BYTES = ORDER_BITS // 8
 #: Documents of like size share their cuts: a size class reaches up to this ratio.
 SIZE_RATIO = 1.5
+#: Orders that a set is cut in, one after the other, while too many of its fragments are empty.
+ORDERS = 8
 #: A block of a family holds about so many documents and shingles; two blocks meet at a time.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 1_000_000
 #: Cells of the matrix of documents and shingles that is multiplied at a time.
@@ -108,24 +110,30 @@ def _fragments(size: int, threshold: float):
             for up in (0, 1):  # the larger of two linked sets may be in the next size class
                 take = (n > 0) & (most >= 1) & ((up == 0) | (cuts.level(np.floor(n / threshold + 1e-6)) > own))
                 docs, level = np.flatnonzero(take), own[take] + up
-                if not len(docs):
-                    continue
-                parts = cuts.fragments(level)
-                base = np.concatenate([[0], np.cumsum(parts)])
-                sizes = n[docs]
-                at = np.repeat(np.arange(len(docs)), sizes)
-                of = shingles[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first[docs], sizes)]
-                fragment = base[at] + ((of >> np.uint64(16)) * parts[at].astype(np.uint64) >> np.uint64(ORDER_BITS - 16)).astype(np.int64)
-                edges = np.searchsorted(fragment, np.arange(base[-1] + 1))
-                content = _sums(mix(of), edges)
-                doc = np.repeat(np.arange(len(docs)), parts)
-                empty = edges[1:] == edges[:-1]
-                # sets may agree in empty fragments alone only if they have this many
-                few = np.bincount(doc[empty], minlength=len(docs)) >= parts - cuts.differences(level)
-                sent = ~empty | few[doc]
-                nth = np.arange(base[-1]) - base[doc]
-                keys = mix(content + mix((level[doc] << 32 | nth).astype(np.uint64)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[sent].view(np.int64)), pa.array(ids[docs][doc[sent]])], names=["meet", "doc_id"])
+                for order in range(ORDERS):
+                    if not len(docs):
+                        break
+                    parts = cuts.fragments(level)
+                    base = np.concatenate([[0], np.cumsum(parts)])
+                    sizes = n[docs]
+                    at = np.repeat(np.arange(len(docs)), sizes)
+                    of = shingles[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first[docs], sizes)]
+                    place = of if order == 0 else mix(of + np.uint64(order)) >> np.uint64(64 - ORDER_BITS)
+                    fragment = base[at] + ((place >> np.uint64(16)) * parts[at].astype(np.uint64) >> np.uint64(ORDER_BITS - 16)).astype(np.int64)
+                    if order:
+                        sort = np.argsort(fragment, kind="stable")
+                        fragment, of = fragment[sort], of[sort]
+                    edges = np.searchsorted(fragment, np.arange(base[-1] + 1))
+                    content = _sums(mix(of), edges)
+                    doc = np.repeat(np.arange(len(docs)), parts)
+                    empty = edges[1:] == edges[:-1]
+                    # linked sets may agree in empty fragments alone only if both have this many: both then try the next order
+                    few = np.bincount(doc[empty], minlength=len(docs)) >= parts - cuts.differences(level)
+                    sent = ~empty | (few[doc] if order == ORDERS - 1 else False)
+                    nth = np.arange(base[-1]) - base[doc]
+                    keys = mix(content + mix((order << 56 | level[doc] << 32 | nth).astype(np.uint64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[sent].view(np.int64)), pa.array(ids[docs][doc[sent]])], names=["meet", "doc_id"])
+                    docs, level = docs[few], level[few]
 
     return task
 
