@@ -94,7 +94,7 @@ class _Cuts:
 
     def fragments(self, level: np.ndarray) -> np.ndarray:
         most = self.differences(level)
-        return most + 2 + most // 25
+        return most + 3 + most // 6
 
 
 def _fragments(size: int, threshold: float):
