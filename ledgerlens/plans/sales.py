@@ -149,13 +149,17 @@ def late_sales_report(spark: SparkSession, root: str, late_days: int = 7) -> Dat
 
 
 def unplanned_actuals(spark: SparkSession, root: str, years: tuple[int, ...] = (2024, 2025)) -> DataFrame:
-    """Territory-months with current sales but no plan line: actuals the monthly reports drop."""
+    """Territory-months with current sales but no plan line: actuals the monthly reports drop.
+
+    Both sides are reduced to cells first. A left join keeps it so: an anti join
+    would be moved below the aggregation and match every sales line.
+    """
     star = star_scan(spark, root)
     cur = current_sales_in(star.fact_sales, list(years), ["region_id", "net_revenue"])
     cells = cur.groupBy(*REVENUE_CELL).agg(M.money(F.sum("net_revenue")).alias("actual"),
                                           F.count(F.lit(1)).alias("lines"))
-    planned = star.budget_revenue.filter(F.col("year").isin(list(years))).select(*REVENUE_CELL)
-    return cells.join(planned, list(REVENUE_CELL), "left_anti").select(
+    planned = revenue_plan_cells(star.budget_revenue, list(years)).select(*REVENUE_CELL, "plan_lines")
+    return cells.join(planned, list(REVENUE_CELL), "left").filter(F.col("plan_lines").isNull()).select(
         "region_id", "year", "month", "actual", "lines")
 
 

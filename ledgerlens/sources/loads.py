@@ -43,36 +43,24 @@ class LoadResult:
     quarantine: str | None
 
 
-def unknown_keys(base: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """Distinct values of base[key] absent from ``ids`` (NULL keys excluded).
+def _flag_membership(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Adds boolean ``flag``: whether df[key] occurs in ``ids`` (never for NULL).
 
-    Only distinct keys are matched against the dimension, so a hot key (one
-    customer with a tenth of all lines) is compared once, not once per line.
+    The lines are read once. Adaptive execution broadcasts the distinct ids when
+    their measured size is under the broadcast threshold; beyond it, a sort-merge
+    join splits the partitions of hot keys.
     """
-    seen = base.select(key).distinct().filter(F.col(key).isNotNull())
-    return seen.join(ids.select(key).distinct(), key, "left_anti")
-
-
-def _flag_membership(df: DataFrame, base: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Adds boolean ``flag``: whether df[key] occurs in ``ids``.
-
-    The set of unknown keys is usually tiny; adaptive execution broadcasts it
-    when its measured size is under the broadcast threshold and uses a
-    skew-aware sort-merge join when it is not.
-    """
-    unknown = unknown_keys(base, key, ids).withColumn("_unknown", F.lit(True))
-    return (df.join(unknown, key, "left")
-            .withColumn(flag, F.col("_unknown").isNull() & F.col(key).isNotNull()).drop("_unknown"))
+    known = ids.groupBy(key).agg(F.count(F.lit(1)).alias("_known"))
+    return df.join(known, key, "left").withColumn(flag, F.col("_known").isNotNull()).drop("_known")
 
 
 def classify_sales(star: Star) -> DataFrame:
     """Current lines with ``reasons`` (array of failed checks; empty when valid)."""
-    cur = current_sales(star.fact_sales, SALES_COLUMNS).withColumn("_date", key_date())
-    checked = cur
+    checked = current_sales(star.fact_sales, SALES_COLUMNS).withColumn("_date", key_date())
     for key, dim, flag in (("product_id", star.dim_product, "_p"), ("region_id", star.dim_region, "_r"),
                            ("channel_id", star.dim_channel, "_c"),
                            ("customer_id", star.dim_customer, "_k")):
-        checked = _flag_membership(checked, cur, key, dim.select(key), flag)
+        checked = _flag_membership(checked, key, dim, flag)
     reasons = F.filter(F.array(
         F.when(F.col("_date").isNull(), F.lit("invalid_date")),
         F.when(~F.col("_p"), F.lit("unknown_product")),

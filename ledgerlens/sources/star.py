@@ -61,6 +61,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_id", T.LongType()), ("product_name", T.StringType()),
         ("category", T.StringType()), ("unit_cost", _MONEY), ("unit_price", _MONEY),
     ),
+    "budget_channel": _schema(
+        ("budget_id", T.LongType()), ("region_id", T.LongType()), ("channel_id", T.LongType()),
+        ("year", T.IntegerType()), ("month", T.IntegerType()), ("budgeted_revenue", _MONEY),
+    ),
+    "budget_revision": _schema(
+        ("revision_id", T.LongType()), ("version", T.IntegerType()), ("region_id", T.LongType()),
+        ("year", T.IntegerType()), ("month", T.IntegerType()), ("revised_revenue", _MONEY),
+    ),
 }
 
 # The dimension tables whose size does not grow with the facts.
