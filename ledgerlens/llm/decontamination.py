@@ -52,6 +52,9 @@ class BenchmarkIndex:
         blocks = range(0, n, ITEMS)
         self.bound = np.stack([self.share[:, i : i + ITEMS].max(axis=1) for i in blocks], axis=1) if n else np.zeros((1, 0), np.float32)
         self.parts = [[self._shingles(t or "") for t in texts] for texts in (questions, answers)]
+        for i, (question, answer) in enumerate(zip(*self.parts, strict=True)):
+            if not len(question) and not len(answer):  # both are short: the item is verified as a whole
+                self.parts[0][i] = self._shingles(f"{questions[i] or ''} {answers[i] or ''}")
 
     @staticmethod
     def _shingles(text: str) -> np.ndarray:
@@ -99,9 +102,9 @@ class BenchmarkIndex:
 def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs `doc_id`, `item_id` with the best `score`, its `overlap` and the passage's `first_word`.
 
-    `items` has `item_id`, `question` and `answer`; either text may be null, and parts
-    of under five words are not verified. An item without a longer part is found
-    nowhere. Case and punctuation do not count. Null texts hold nothing; rows without an id take no part.
+    `items` has `item_id`, `question` and `answer`; either text may be null. Both are
+    verified, but for one of under five words; if both are that short, they are
+    verified as one text. An item of under five words in all is found nowhere. Case and punctuation do not count. Null texts hold nothing; rows without an id take no part.
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "question", "answer")
@@ -124,10 +127,10 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
-    """Items of one text each: the last sentence, if others come before it, is the answer."""
-    last = r"(?s)^(.*[.?!])\s+(\S.*)$"
-    text, answer = F.col("text").cast("string"), F.regexp_extract("text", last, 2)
-    return benchmark.select("item_id", F.when(answer != "", F.regexp_extract("text", last, 1)).otherwise(text).alias("question"), F.nullif(answer, F.lit("")).alias("answer"))
+    """Items with both columns, `question` and `answer`, as they are; an item of one `text` is a question as a whole."""
+    if {"question", "answer"} <= set(benchmark.columns):
+        return benchmark.select("item_id", F.col("question").cast("string").alias("question"), F.col("answer").cast("string").alias("answer"))
+    return benchmark.select("item_id", F.col("text").cast("string").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -32,3 +32,18 @@ def test_odd_rows(spark):
     assert out[1].first_word <= 90_000 < out[1].first_word + 128
     assert find_leaks(docs, question_and_answer(items.where("false"))).collect() == []
     assert find_leaks(docs.where("false"), question_and_answer(items)).collect() == []
+
+
+def test_items_are_held_to_their_whole_text(spark):
+    long = " ".join(f"w{i}" for i in range(40)) + "."
+    items = question_and_answer(spark.createDataFrame([(1, f"{long} Five words end this item."), (2, "Four words ask this? Three words answer.")], "item_id long, text string"))
+    docs = spark.createDataFrame([(5, f"{long} Five words close this item."), (6, "So: four words ask this? Three words answer.")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(5, 1), (6, 2)}
+
+
+def test_questions_and_answers_of_their_own(spark):
+    long = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, long, "These five words answer it."), (2, "Who asks this here?", "Four words say it.")]
+    items = question_and_answer(spark.createDataFrame(rows, "item_id long, question string, answer string"))
+    docs = spark.createDataFrame([(5, f"{long} these five words answer it"), (6, f"{long} but nobody knows it"), (7, "Who asks this here? Four words say it.")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(5, 1), (7, 2)}
