@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,7 +34,10 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I
 )
+#: The name of a single comment, which may be an `article` element too.
+COMMENT = re.compile(r"(?:^|[\s_-])comment(?:$|[\s_-])", re.I)
 ATTRIBUTE_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+MARKED = re.compile(r"<(?:article|main)\b", re.I)
 HOLDERS = {"article", "main", "section", "div", "body", "td"}
 BLOCKS = HOLDERS | set("address blockquote dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li ol p pre summary table tbody tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -43,12 +47,46 @@ WORD, TAG = 0.5, -1.0
 PLACES = 10_000
 
 
+def _names(attributes: str) -> str:
+    return " ".join("".join(x) for x in ATTRIBUTE_NAMES.findall(attributes))
+
+
+def _around_articles(page: str) -> set[int]:
+    """Where the elements begin whose names would set them aside, but that hold an `article` or `main`.
+
+    An article that is named a comment does not count.
+    """
+    articles: list[int] = []
+    named: list[tuple[int, int]] = []
+    opened: dict[str, list[int]] = {}  # by name, the open elements: where they begin, or -1 without such a name
+    at, end = 0, len(page)
+    while found := MARKUP.search(page, at) if at < end else None:
+        at, name = found.end(), (found[2] or "").lower()
+        if not name or name in VOID:
+            continue
+        if found[1]:
+            if opened.get(name) and (start := opened[name].pop()) >= 0:
+                named.append((start, at))
+            continue
+        if name in RAW:
+            stop = RAW[name].search(page, at)
+            at = stop.end() if stop else end
+            continue
+        names = _names(found[3])
+        if name == "main" or name == "article" and not COMMENT.search(names):
+            articles.append(found.start())
+        opened.setdefault(name, []).append(found.start() if ASIDE_NAMES.search(names) else -1)
+    named += [(start, end) for starts in opened.values() for start in starts if start >= 0]
+    return {start for start, stop in named if (i := bisect_right(articles, start)) < len(articles) and articles[i] < stop}
+
+
 def blocks_of(page: str) -> Iterator[tuple[str, str, int, tuple, bool]]:
     """Text, place, tags and enclosing holders of each block, and whether it is set aside by its markup."""
     holders: list[tuple[int, str]] = []
     aside: list[str] = []
     text: list[str] = []
     place, tags, count, at, end = "", 0, 0, 0, len(page)
+    around = _around_articles(page) if MARKED.search(page) else set()
 
     def block():
         words = " ".join(html.unescape("".join(text)).split())
@@ -60,7 +98,7 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, int, tuple, bool]]:
         text.append(page[at : found.start() if found else end])
         if not found:
             break
-        at, name = found.end(), (found[2] or "").lower()
+        begin, at, name = found.start(), found.end(), (found[2] or "").lower()
         if not name:
             continue
         closes, tags = bool(found[1]), tags + 1
@@ -77,9 +115,9 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, int, tuple, bool]]:
             if name == aside[0]:
                 aside = aside[:-1] if closes else [*aside, name]
         elif not closes:
-            names = " ".join("".join(x) for x in ATTRIBUTE_NAMES.findall(found[3]))
+            by_name = name not in ("article", "main") and begin not in around and ASIDE_NAMES.search(_names(found[3]))
             inside = any(x in ("article", "main") for _, x in holders)
-            if name not in VOID and name not in ("html", "body") and (name in ASIDE or name == "header" and not inside or ASIDE_NAMES.search(names)):
+            if name not in VOID and name not in ("html", "body") and (name in ASIDE or name == "header" and not inside or by_name):
                 aside = [name]
             if name in HOLDERS:
                 count += 1

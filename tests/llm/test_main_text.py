@@ -32,3 +32,11 @@ def test_articles_shorter_than_what_surrounds_them():
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert extract_main_text(pages, place_weights(pages)).collect() == []
+
+
+def test_names_do_not_set_articles_aside():
+    page = "<body><div class=menu>Home page</div><div class='content has-sidebar'>%s<div class='sidebar'>More to read</div></div></body>"
+    for article in ("<article class='post comments-open'><p>%s</p></article>", "<main id=share><p>%s</p></main>", "<div class='no-header'><article><p>%s</p></article></div>"):
+        assert main_text(page % (article % BODY), {}) == BODY
+    comments = "<main><article><p>%s</p></article><div id=comments><article class='comment-body'><p>I like it.</p></article></div></main>"
+    assert main_text(comments % BODY, {}) == BODY
