@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, mixing, quality, shingle_join, token_files
 from ledgerlens.llm.tables import stored
@@ -24,17 +25,25 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").select(*COLUMNS).dropDuplicates(["doc_id"])
+    """Keep one text of each group of near duplicates, that with the smallest id.
+
+    Different texts under one `doc_id` are judged each for itself, equal ones count
+    once. Rows without `doc_id` all stay.
+    """
+    row = F.xxhash64("doc_id", "text").alias("row")
+    known = docs.where("doc_id IS NOT NULL")
+    groups = shingle_join.near_duplicate_groups(known.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    first = known.select(row, "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    kept = known.select(*COLUMNS, row).join(first, "row").select(*COLUMNS).dropDuplicates(["doc_id", "text"])
+    return kept.union(docs.where("doc_id IS NULL").select(*COLUMNS))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; other texts under their `doc_id` stay."""
     items = decontamination.question_and_answer(spark.read.parquet(f"{root}/benchmark.parquet"))
-    leaks = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    text = F.xxhash64("text").alias("text_hash")
+    leaks = decontamination.find_leaks(docs.select(text.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("text_hash")).distinct()
+    return docs.select(*COLUMNS, text).join(leaks, "text_hash", "left_anti").select(*COLUMNS)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
