@@ -37,15 +37,34 @@ GIVEN = {
 _LISTED = {name: key for key, names in GIVEN.items() for name in names}
 #: A word with a capital first letter.
 _WORD = r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_]+"
+#: Beginnings that tell whose key it is; they stay.
+_PREFIX = r"(?:sk-|pk-|[sr]k_(?:live|test)_|gh[pousr]_|github_pat_|glpat-|xox[abeprs]-|AKIA|ASIA|AIza|eyJ)"
+#: What people write before a name, and before a phone number or key without a shape of its own.
+_BEFORE_NAME = (
+    r"(?i:my name is|(?:full |first |last )?name:|signed by|(?:sincerely|regards),|mein name ist|ich hei(?:ß|ss)e|je m['’]appelle|me llamo|mi nombre es|меня зовут|με λένε)"
+    r"|Dear(?! (?:Sir|Madam|All|Customer|Friend|Colleague|Team|Reader)s?\b)|Dr|Prof|Doctor|Professor"
+)
+_BEFORE_PHONE = r"(?i:tel|phone|telephone|telefon|mobile|cell|fax|teléfono|téléphone|тел)"
+_BEFORE_SECRET = r"(?i:api[_ -]?key|access[_ -]?key|secret|token|password|passwd|pwd)"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<secret>(?<!\w)(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w))"
+    r"|(?P<pem>(?<=PRIVATE KEY-----)\s+[A-Za-z0-9+/=\s]{40,}(?=-----END))"
+    rf"|(?P<key>(?=[sprgxAe])(?<![\w-]){_PREFIX}[\w-]{{12,}}(?:\.[\w-]+){{0,2}})"
+    rf"|(?=[AaSsTtPp])(?<![^\W_]){_BEFORE_SECRET}[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?(?P<assigned>(?:(?<=[\"'=])|(?=[^\s\"'<>,;]*\d))[^\s\"'<>,;]{{8,}})"
+    r"|(?P<identity>(?=[\dA-Z])(?<![\w-])(?:\d{3}[ -]\d{2}[ -]\d{4}|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?![\w-]))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
+    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)|(?<!\w)\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,5}(?!\w)"
+    r"|(?=\d)(?<![\w.+-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}|(?=(?:[ /-]?\d){9,12}(?!\d))0\d{1,4}[ /-]\d{3,8}(?:[ -]\d{2,6}){0,3})(?![\w-]|\.\d))"
+    rf"|(?=[TtPpMmCcFfТт])\b{_BEFORE_PHONE}\b\.?:? ?(?P<called>\d{{3,5}}[ /-]?\d{{3,8}})(?![\w-])"
+    rf"|(?=[MmFfLlNnSsRrIiJjМмΜμDP])\b(?:{_BEFORE_NAME})\.?\s(?P<told>{_WORD}(?:[ -]{_WORD}){{0,2}})\b"
     rf"|\b(?:(?P<title>Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Κύριος|Κυρία)\b\.? (?P<titled>{_WORD}(?:[ -]{_WORD}){{0,2}})"
     rf"|(?P<name>(?:{'|'.join(_LISTED)})(?:[ -]{_WORD}){{0,2}}))\b"
 )
+_HEX = re.compile(r"[0-9a-f]{32,64}|[0-9A-F]{32,64}")
+#: Kinds of the groups that are not named like theirs.
+KINDS = {"titled": "name", "told": "name", "called": "phone", "pem": "secret", "key": "secret", "assigned": "secret"}
 #: Letters that take each other's place.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóúàèêç", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "0123456789"]
 _CLASS = {c: letters for letters in LETTERS for c in letters}
@@ -56,14 +75,22 @@ class Surrogates:
         self.key, self.known = key, {}
 
     def permuted(self, number: int, size: int, kind: str) -> int:
-        """A keyed one-to-one mapping of the numbers below `size`: Feistel rounds, repeated until the result is in range."""
+        """A keyed one-to-one mapping of the numbers below `size` that leaves none in place: each takes its successor's in a secret order."""
+        return self._ordered((self._ordered(number, size, kind) + 1) % size, size, kind, back=True)
+
+    def _ordered(self, number: int, size: int, kind: str, back: bool = False) -> int:
+        """The place of a number in the secret order, or `back`: Feistel rounds, repeated until the result is in range."""
         half = max(1, ((size - 1).bit_length() + 1) // 2)
         mask = (1 << half) - 1
+
+        def mixed(turn: int, part: int) -> int:
+            told = hashlib.blake2b(f"{kind} {size} {turn} {part}".encode() if half <= 256 else f"{kind} {turn} {part:x}".encode(), key=self.key, digest_size=32).digest()
+            return int.from_bytes(told if half <= 256 else hashlib.shake_256(told).digest(half // 8 + 1), "big") & mask
+
         while True:
             left, right = number >> half, number & mask
-            for turn in range(6):
-                told = hashlib.blake2b(f"{kind} {size} {turn} {right}".encode(), key=self.key, digest_size=32).digest()
-                left, right = right, left ^ (int.from_bytes(told, "big") & mask)
+            for turn in reversed(range(6)) if back else range(6):
+                left, right = (right ^ mixed(turn, left), left) if back else (right, left ^ mixed(turn, right))
             number = left << half | right
             if number < size:
                 return number
@@ -117,7 +144,10 @@ class Surrogates:
                 number = self.permuted(int.from_bytes(bytes(map(int, text.split("."))), "big"), 1 << 32, kind)
                 new = ".".join(map(str, number.to_bytes(4, "big")))
             elif kind == "secret":
-                new = self.spelled(text, kind, hexadecimal=True)
+                stays = re.match(_PREFIX, text)
+                cut = stays.end() if stays else 0
+                # long texts in pieces, each under what stands before it
+                new = text[:cut] + "".join(self.spelled(text[i : i + 64], f"{kind} {text[cut:i]}", hexadecimal=bool(_HEX.fullmatch(text))) for i in range(cut, len(text), 64))
             elif kind == "name":
                 new = self.named(text, title)
             else:
@@ -131,7 +161,7 @@ class Surrogates:
 
         def new(m: re.Match) -> str:
             group = m.lastgroup
-            kind, value, title = "name" if group == "titled" else group, m[group], m["title"]
+            kind, value, title = KINDS.get(group, group), m[group], m["title"]
             other = self.of(kind, value, title)
             found.append({"kind": kind, "start": m.start(group), "length": len(value), "original": _print(kind, value, self.key), "surrogate": other})
             return m[0][: m.start(group) - m.start()] + other
@@ -141,7 +171,7 @@ class Surrogates:
 
 def _print(kind: str, value: str, key: bytes) -> int:
     """A keyed fingerprint that tells originals apart without giving them away."""
-    same = re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower()
+    same = re.sub(r"[^\d+]", "", value) if kind in ("phone", "card") else value.lower()
     return int.from_bytes(hashlib.blake2b(same.encode(), key=key, digest_size=8).digest(), "big", signed=True)
 
 
@@ -158,8 +188,8 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None, tries:
     """`doc_id`, the whole `text` with surrogates, and the `entities` replaced: kind, place in the original, surrogate.
 
     Without a `key`, each run draws its own, and nobody can undo it. Null texts stay
-    null; repeated rows are treated alike; other columns are ignored. Names are only
-    found after a title or with a listed given name.
+    null; repeated rows are treated alike; other columns are ignored. Names are
+    found after a title or words such as "my name is", or with a listed given name.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     key = key or secrets.token_bytes(32)
@@ -185,7 +215,7 @@ _ENTITIES = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("
 
 def collisions(replaced: DataFrame) -> DataFrame:
     """Surrogates that stand for more than one original."""
-    told = replaced.select(F.explode("entities").alias("e")).select(F.when(F.col("e.kind").isin("phone", "card"), F.regexp_replace("e.surrogate", r"\D", "")).otherwise(F.lower("e.surrogate")).alias("surrogate"), "e.original", "e.kind")
+    told = replaced.select(F.explode("entities").alias("e")).select(F.when(F.col("e.kind").isin("phone", "card"), F.regexp_replace("e.surrogate", r"[^\d+]", "")).otherwise(F.lower("e.surrogate")).alias("surrogate"), "e.original", "e.kind")
     # all of a person's names can be shared by people; other values are one holder's
     return told.where("kind <> 'name'").groupBy("surrogate").agg(F.min("original").alias("a"), F.max("original").alias("b")).where("a <> b")
 
