@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import small, stored, with_ids
 
-#: Shorter lines are too short to tell much and stay.
+#: Shorter lines are too short for an edit to tell little, and only go if they are equal.
 LEAST = 10
 #: Gaps that a line is tried with: two to the number of times that segments are split.
 GAPS = 8
@@ -53,7 +53,7 @@ def within_one_edit(a: Column, b: Column) -> Column:
 def lines_of(documents: DataFrame) -> DataFrame:
     """Every line that can repeat: `doc_id`, its place `nth` and its `line` without outer spaces."""
     lines = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("nth", "line"))
-    return lines.select("doc_id", "nth", F.btrim("line").alias("line")).where(F.length("line") >= LEAST).withColumn("hash", F.xxhash64("line"))
+    return lines.select("doc_id", "nth", F.btrim("line").alias("line")).where(F.length("line") > 0).withColumn("hash", F.xxhash64("line"))
 
 
 def _edges(gap: Column, length: Column) -> tuple[Column, Column]:
@@ -72,7 +72,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "nth")
     firsts = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "lines")
     often = small(stored(firsts.where(F.col("copies") >= OFTEN).select("hash", "first"), "frequent-lines"))
-    asking = lines.join(often, "hash", "left").where(F.col("first").isNull() | (place == F.col("first")))
+    asking = lines.where(F.length("line") >= LEAST).join(often, "hash", "left").where(F.col("first").isNull() | (place == F.col("first")))
     gap, length = F.col("gap"), F.length("line")
 
     def surrounding(size: Column) -> Column:
@@ -105,7 +105,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """`doc_id`, `n_lines`, `n_removed` and the `text` that is left of each document.
 
-    Null texts have no lines. Lines of under LEAST characters always stay. Rows
+    Null texts have no lines. Empty lines always stay, and lines of under LEAST characters
+    only go if an earlier line is equal. Rows
     without `doc_id` are returned whole; rows that repeat one share what goes.
     """
     gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("nth").alias("gone"))

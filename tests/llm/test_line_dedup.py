@@ -39,10 +39,9 @@ def test_against_all_pairs(spark):
         kept = []
         for line in text.split("\n"):
             clean = line.strip(" ")
-            if len(clean) < 10 or not any(near(clean, s) for s in seen):
+            if not clean or not any(clean == s or len(clean) >= 10 and len(s) >= 10 and near(clean, s) for s in seen):
                 kept.append(line)
-            if len(clean) >= 10:
-                seen.append(clean)
+            seen.append(clean)
         want.append((i, text.count("\n") + 1, text.count("\n") + 1 - len(kept), "\n".join(kept)))
     out = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, out)) == want
@@ -54,3 +53,8 @@ def test_odd_rows(spark):
     out = sorted(((r.doc_id or 0, r.n_lines, r.n_removed, (r.text or "")[:20]) for r in remove_repeated_lines(docs).collect()))
     assert out == [(0, 2, 0, "the same line\nthe sa"), (1, 0, 0, ""), (2, 1, 0, ""), (3, 1, 0, "the same line"), (3, 1, 0, "the same line"), (4, 3, 1, "\nx"), (5, 1, 0, "z" * 20), (6, 1, 1, "")]
     assert remove_repeated_lines(docs.where("false")).collect() == []
+
+
+def test_short_lines_that_are_equal_go(spark):
+    docs = spark.createDataFrame([(1, "Les.\n\nx"), (2, "Les.\n\nLes,\nx\nx")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in remove_repeated_lines(docs).collect()) == [(1, 0, "Les.\n\nx"), (2, 3, "\nLes,")]
