@@ -32,9 +32,7 @@ def _tokenizer(model: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    found = Tokenizer.from_str(model)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_str(model)
 
 
 class WordTokens:
@@ -100,10 +98,13 @@ def text_encoder(model: str) -> WordTokens | TextTokens:
 
 
 def splits_at_space(model: str) -> bool:
-    """Whether the tokenizer drops white space before it looks for tokens."""
+    """Whether the tokenizer drops white space before it looks for tokens, and has no added token with white space."""
     import json
 
-    steps = json.loads(model).get("pre_tokenizer") or {}
+    described = json.loads(model)
+    if any(len(t["content"].split()) != 1 or t["content"].strip() != t["content"] for t in described.get("added_tokens") or []):
+        return False
+    steps = described.get("pre_tokenizer") or {}
     first = (steps.get("pretokenizers") or [steps])[0]
     pattern = (first.get("pattern") or {}).get("Regex", "")
     return first.get("type") == "Split" and first.get("behavior") == "Removed" and bool(first.get("invert")) and r"[^\s" in pattern and r"|\s" not in pattern and " ?" not in pattern

@@ -34,7 +34,6 @@ def test_documents_come_back(spark, name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     draw = random.Random(3)
     pieces = ["The", "don't", "é", "é", "́x", "ΑΣ", "42,5", "<|endoftext|>", " ", " a", "!!", "\n", "\t", " ", "日本", "İ", "🙂", "a" * 300]
     rows = [(i, draw.choice(["", " "]).join(draw.choices(pieces, k=draw.randint(0, 60)))) for i in range(300)]
