@@ -107,8 +107,9 @@ def _fragments(size: int, threshold: float):
             ids = batch.column("doc_id").to_numpy()
             own = cuts.level(n)
             most = 2 * n / threshold * cuts.apart  # below one difference, only equal sets link
-            for up in (0, 1):  # the larger of two linked sets may be in the next size class
-                take = (n > 0) & (most >= 1) & ((up == 0) | (cuts.level(np.floor(n / threshold + 1e-6)) > own))
+            highest = np.maximum(cuts.level(np.floor(n / threshold + 1e-6)), own)
+            for up in range(int((highest - own).max(initial=0)) + 1):  # the larger of two linked sets may be in a higher size class
+                take = (n > 0) & (most >= 1) & (own + up <= highest)
                 docs, level = np.flatnonzero(take), own[take] + up
                 for order in range(ORDERS):
                     if not len(docs):

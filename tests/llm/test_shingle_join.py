@@ -71,3 +71,10 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string, class int")).collect() == []
+
+
+def test_linked_sets_of_distant_sizes(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, " ".join(words[:12])), (2, " ".join(words[:22])), (3, " ".join(words[100:142])), (4, " ".join(words[100:262]))]
+    check(spark, rows, 3, 50, 100)
+    check(spark, rows, 3, 25, 100)
