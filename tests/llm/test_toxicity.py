@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
-import pytest
+import pyarrow as pa
 
-from ledgerlens.llm.toxicity import equal_discounts, fit_classes, score_toxicity
+from ledgerlens.llm.toxicity import discounted, fit_classes, score_toxicity
+from ledgerlens.llm.words import words_of
 
 ABUSE = ["blorp", "snig", "vrek", "dolt"]  # invented insults
 
@@ -34,20 +35,27 @@ def test_held_out_accuracy(spark):
     assert np.mean([a == b for a, b in held]) > 0.97
 
 
-def test_counts_of_documents(spark):
-    """An expression counts once for each document of a class; what neither class has often is left out."""
-    rows = [(i, "bad bad bad thing" if i < 20 else "good thing", i < 20) for i in range(60)] + [(99, "seldom", True)]
+def test_counts_of_documents_and_contexts(spark):
+    """A word counts once for each document and context; what doesn't tell the classes apart is left out."""
+    draw = random.Random(7)
+    other = [f"w{i}" for i in range(50)]
+    rows = [(i, f"bad {draw.choice(other)} bad the {draw.choice(other)}", True) for i in range(60)]
+    rows += [(100 + i, f"{draw.choice(other)} the good", False) for i in range(60)]
+    rows += [(200 + i, "copied text", True) for i in range(60)]
     documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     models = fit_classes(documents, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic boolean"))
-    assert sorted(models.pair.tolist()) == [False] * 3 + [True] * 3  # bad, good, thing; bad bad, bad thing, good thing
-    assert (models.own >= 0).all() and ((models.own > 0).any(axis=0)).all()
+    keys = words_of(pa.array(["bad", "good", "copied", "the"])).hash
+    found = {int(k): tuple(c) for k, c in zip(models.keys, models.counts.T)}
+    assert found[int(keys[0])] == (60, 0)
+    assert found[int(keys[1])][0] == 0 and found[int(keys[1])][1] <= 60
+    assert found[int(keys[2])] == (1, 0)
+    assert int(keys[3]) not in found
 
 
-def test_discounts_free_equal_mass():
-    counts, repeats = np.array([[0.0, 1, 3, 50], [1.0, 9, 40, 700]]), np.array([500, 90, 30, 4])
-    discounts = equal_discounts(counts, repeats, 2.0)
-    share = [(np.minimum(c, d) * repeats).sum() / (c * repeats).sum() for c, d in zip(counts, discounts)]
-    assert discounts[0] == 2.0 and share[0] == pytest.approx(share[1], rel=1e-6)
+def test_discount_stops_at_the_expected_count():
+    counts, expected = np.array([100.0, 0, 12, 8]), np.array([10.0, 90, 10, 10])
+    out = discounted(counts, expected)
+    assert 10 < out[0] < 100 and 0 < out[1] < 90 and (out[2:] == 10).all()
 
 
 def test_odd_rows(spark):
