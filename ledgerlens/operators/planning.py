@@ -138,13 +138,50 @@ def weighted_assignment(rows: DataFrame, key: str, buckets: DataFrame, category:
     return drawn.join(b, cond, "inner").drop("lower_bound", "upper_bound")
 
 
+def text_draw(name: str, key: Column) -> Column:
+    """A repeatable draw for one purpose: the first 15 hex digits of MD5 of ``name:key``, as a BIGINT."""
+    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{name}:"), key.cast("string")).cast("binary")), 1, 15), 16, 10).cast("bigint")
+
+
+def weighted_pick(rows: DataFrame, draw: Column, weights: DataFrame, members: Sequence[str],
+                  given: Sequence[str] = (), weight: str = "weight", slots: int = 256) -> DataFrame:
+    """Adds ``members``: those whose range of weights holds the row's draw modulo the total weight.
+
+    With ``given``, both tables have these columns, and each of their values has weights
+    of its own: a channel may be drawn with weights that depend on the year drawn
+    before it. Rows whose given values have no weights are left out.
+
+    The ranges of a group are cut at ``slots`` even marks. A row meets the few ranges
+    that reach into its slot by equality of group and slot, so that no row is compared
+    with every member. The tables joined have one row per member and slot; Spark
+    broadcasts them if they are small and shuffles both sides if not.
+    """
+    given, members = list(given), list(members)
+    known = weights.filter(F.col(weight) > 0)
+    ranges = cumulative_buckets(known, weight, members, given)
+    totals = known.groupBy(*given).agg(F.sum(weight).cast("bigint").alias("_total"))
+    if given:
+        drawn = rows.join(totals, given)
+        ranges = ranges.join(totals, given)
+    else:
+        total = F.lit(totals.first()["_total"]).cast("bigint")
+        drawn, ranges = rows.withColumn("_total", total), ranges.withColumn("_total", total)
+    width = F.ceil(F.col("_total") / slots)
+    reach = F.sequence(F.floor(F.col("lower_bound") / width), F.floor((F.col("upper_bound") - 1) / width))
+    parts = ranges.select(*given, *members, "lower_bound", "upper_bound", F.explode(reach).alias("_slot"))
+    drawn = drawn.withColumn("_draw", F.pmod(draw, F.col("_total"))).withColumn("_slot", F.floor(F.col("_draw") / width))
+    met = drawn.join(parts, [*given, "_slot"]).filter((F.col("_draw") >= F.col("lower_bound")) & (F.col("_draw") < F.col("upper_bound")))
+    return met.select(*rows.columns, *members)
+
+
 def line_economics(current_lines: DataFrame, products: DataFrame, rates: Mapping[int, str],
-                   channel: str = "channel_id") -> DataFrame:
+                   channel: str = "channel_id", keep: Sequence[str] = ()) -> DataFrame:
     """Reprice lines from list prices and a discount rate per channel (0 for other channels).
 
     gross = quantity x unit_price; discount = round(gross x rate, 2);
     net = gross - discount; cost = quantity x unit_cost; profit = net - cost.
-    Lines whose product is missing from ``products`` are left out.
+    Lines whose product is missing from ``products`` are left out. Columns named
+    in ``keep`` come back after the id.
     """
     rate: Column = F.lit(Decimal("0"))
     for channel_id, r in rates.items():
@@ -154,10 +191,10 @@ def line_economics(current_lines: DataFrame, products: DataFrame, rates: Mapping
     gross = money(qty * F.col("unit_price"))
     discount = money(F.round(gross * rate, 2))
     cost = money(qty * F.col("unit_cost"))
-    out = priced.select("transaction_id", "quantity", "unit_price", "unit_cost",
+    out = priced.select("transaction_id", *keep, "quantity", "unit_price", "unit_cost",
                         gross.alias("gross_revenue"), discount.alias("discount_amt"), cost.alias("total_cost"))
     out = out.withColumn("net_revenue", money(F.col("gross_revenue") - F.col("discount_amt")))
-    return out.select("transaction_id", "quantity", "unit_price", "unit_cost", "gross_revenue", "discount_amt",
+    return out.select("transaction_id", *keep, "quantity", "unit_price", "unit_cost", "gross_revenue", "discount_amt",
                       "net_revenue", "total_cost",
                       money(F.col("net_revenue") - F.col("total_cost")).alias("gross_profit"))
 

@@ -1,8 +1,8 @@
-"""Actual revenue against the other revenue plans: by sales channel, and as revised during the year."""
+"""The other revenue plans: their version history, and actual revenue by channel and as revised during the year."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import money as M
@@ -11,7 +11,9 @@ from ledgerlens.operators.current import current_sales_in
 from ledgerlens.operators.grid import align_plan_actual, revenue_actual_cells, revenue_plan_cells
 from ledgerlens.operators.variance import sum_by, with_unrounded_variance
 from ledgerlens.plans import duckdb_sql as S
-from ledgerlens.sources.star import star_scan
+from ledgerlens.sources.star import Star, star_scan
+from ledgerlens.sources.tables import table_load
+from ledgerlens.sources.workspace import run_dir
 
 
 def channel_variance(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
@@ -52,8 +54,50 @@ def revised_plan_variance(spark: SparkSession, root: str, year: int = 2025) -> D
         M.money(F.col("actual") - F.col("revised")).alias("variance_to_revised"))
 
 
+def checked_plan_lines(star: Star) -> DataFrame:
+    """All lines of the plan and its revisions, with the ``reasons`` why a line can't be used (empty if it can).
+
+    The original plan is version 1.
+    """
+    columns = ["line_id", "version", "region_id", "year", "month", "amount"]
+    first = star.budget_revenue.select(F.col("budget_id").alias("line_id"), F.lit(1).alias("version"), "region_id", "year", "month",
+                                       F.col("budgeted_revenue").alias("amount"), F.lit(False).alias("revision"))
+    later = star.table("budget_revision").select(F.col("revision_id").alias("line_id"), "version", "region_id", "year", "month",
+                                                 F.col("revised_revenue").alias("amount"), F.lit(True).alias("revision"))
+    known = star.dim_region.select("region_id", F.lit(True).alias("known")).distinct()
+    lines = first.unionByName(later).join(known, "region_id", "left")
+    checks = {"month": F.coalesce(~F.col("month").between(1, 12), F.lit(True)), "region_id": F.col("known").isNull(),
+              "version": F.col("revision") & F.coalesce(F.col("version") < 2, F.lit(True))}
+    return lines.select(*columns, F.filter(F.array(*(F.when(bad, F.lit(name)) for name, bad in checks.items())), lambda r: r.isNotNull()).alias("reasons"))
+
+
+def plan_version_load(spark: SparkSession, root: str, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Store every version's plan per territory and month, its change from the version before, and which is in force.
+
+    A version that leaves a cell out doesn't end the cell's last plan. Lines that can't
+    be used are stored beside the history with their reasons. Loading the same input
+    again with ``mode="overwrite"`` gives the same tables.
+    """
+    out, cell = out_dir or run_dir(spark, "plan_version_load"), ["region_id", "year", "month"]
+    lines = checked_plan_lines(star_scan(spark, root))
+    table_load(lines.filter(F.size("reasons") > 0), f"{out}/quarantine", mode)
+    sums = lines.filter(F.size("reasons") == 0).groupBy(*cell, "version").agg(M.money(F.sum("amount")).alias("amount"))
+    order = Window.partitionBy(*cell).orderBy("version")
+    history = sums.select(*cell, "version", "amount", M.money(F.col("amount") - F.lag("amount").over(order)).alias("change"),
+                          F.lead("version").over(order).isNull().alias("is_current"))
+    return spark.read.parquet(table_load(history, f"{out}/history", mode))
+
+
 _B = S.base("2025")
 
+PLAN_VERSION_LOAD_SQL = f"""
+WITH l AS (SELECT 1 AS version, region_id, year, month, budgeted_revenue AS amount FROM budget_revenue
+           UNION ALL SELECT version, region_id, year, month, revised_revenue FROM budget_revision WHERE version >= 2),
+v AS (SELECT region_id, year, month, version, CAST(sum(amount) AS {S.M}) AS amount FROM l
+      WHERE month BETWEEN 1 AND 12 AND region_id IN (SELECT region_id FROM dim_region) GROUP BY region_id, year, month, version)
+SELECT *, CAST(amount - lag(amount) OVER w AS {S.M}) AS change, version = max(version) OVER (PARTITION BY region_id, year, month) AS is_current
+FROM v WINDOW w AS (PARTITION BY region_id, year, month ORDER BY version)"""
+
 CHANNEL_VARIANCE_SQL = _B + f""",
 u AS (SELECT channel_id, month, budgeted_revenue AS b, 0 AS a FROM budget_channel WHERE year = 2025
       UNION ALL SELECT channel_id, month, 0, net_revenue FROM cur WHERE year = 2025),

@@ -65,6 +65,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("budget_id", T.LongType()), ("region_id", T.LongType()), ("channel_id", T.LongType()),
         ("year", T.IntegerType()), ("month", T.IntegerType()), ("budgeted_revenue", _MONEY),
     ),
+    "budget_product": _schema(
+        ("budget_id", T.LongType()), ("region_id", T.LongType()), ("product_id", T.LongType()),
+        ("year", T.IntegerType()), ("month", T.IntegerType()), ("planned_quantity", T.LongType()),
+        ("planned_price", _MONEY),
+    ),
     "budget_revision": _schema(
         ("revision_id", T.LongType()), ("version", T.IntegerType()), ("region_id", T.LongType()),
         ("year", T.IntegerType()), ("month", T.IntegerType()), ("revised_revenue", _MONEY),

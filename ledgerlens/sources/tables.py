@@ -17,7 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MODES = ("errorifexists", "overwrite", "append")
 
@@ -33,3 +35,13 @@ def table_load(df: DataFrame, path: str, mode: str = "errorifexists", partition_
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """The table at ``path``, or no rows if nothing has been written there yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -6,32 +6,35 @@ rows tied on the order value are exact copies and change nothing. That merge
 is associative and commutative, so several pending batches can be merged in
 one commit and give the same table as applying them one at a time.
 
-Each commit writes a complete new version of the store into a folder of its
-own (named by version and a unique attempt id, so nothing is ever
-overwritten), then records a manifest row (version, path, batch ids) with
-Spark's atomic job commit. A run that stops before its manifest is written
-leaves only an unreferenced folder; a restart reads the last manifest, skips
-every batch already recorded there, and continues. No batch is lost or
-applied twice.
-
-Cost: each commit rewrites the store, so group many batches per commit.
+A commit writes only its own rows, as a delta: the latest version of each key that
+the batches bring. The current table is the base with all later deltas merged over
+it. When ``compact_after`` deltas have gathered, they are merged into a new base
+with one version for each key, so reads stay short and a commit costs what it
+brings, not what is stored.
+
+Every write goes to a folder of its own (named by version and a unique attempt id,
+so nothing is ever overwritten) and counts from the moment when a manifest row
+(version, path, base or delta, batch ids) is recorded with Spark's atomic job commit.
+A run that stops before leaves only an unreferenced folder; a restart reads the
+manifest, skips every batch already recorded there, and continues. No batch is lost
+or applied twice. Superseded folders stay until an administrator removes them.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ledgerlens.operators.current import latest_by_key
+from ledgerlens.sources.tables import read_or_empty
 
 _MANIFEST_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("version", T.LongType()), T.StructField("path", T.StringType()), T.StructField("base", T.BooleanType()),
     T.StructField("batches", T.ArrayType(T.StringType()))])
 
 
@@ -42,49 +45,55 @@ class KeyedStore:
     schema: T.StructType
     key: str = "transaction_id"
     order: str = "loaded_at"
+    compact_after: int = 8
 
     @property
     def _manifest(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self._manifest}/*")
-        except AnalysisException:
-            return None
-
-    def head(self) -> tuple[int, str | None, list[str]]:
-        """(version, data path, applied batch ids) of the last commit; (0, None, []) when empty."""
-        m = self._manifests()
-        if m is None:
-            return 0, None, []
-        last = m.orderBy(F.col("version").desc()).limit(1).collect()
-        if not last:
-            return 0, None, []
-        row = last[0]
-        applied = m.select(F.explode("batches")).distinct().collect()
-        return int(row["version"]), row["path"], sorted(r[0] for r in applied)
+    def _commits(self) -> list[T.Row]:
+        """All manifest rows, oldest first: one small row for each commit and compaction."""
+        rows = read_or_empty(self.spark, f"{self._manifest}/*", _MANIFEST_SCHEMA, "json").collect()
+        return sorted(rows, key=lambda r: (r["version"], r["base"]))
+
+    def head(self) -> tuple[int, list[str], list[str]]:
+        """(version, paths of the base and its later deltas, applied batch ids); (0, [], []) when empty."""
+        commits = self._commits()
+        start = max((i for i, r in enumerate(commits) if r["base"]), default=0)
+        applied = sorted({b for r in commits for b in r["batches"]})
+        return (int(commits[-1]["version"]) if commits else 0), [r["path"] for r in commits[start:]], applied
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        names = self.schema.fieldNames()
+        return latest_by_key(rows, self.key, self.order, names).select(*names)
 
     def current(self) -> DataFrame:
-        _, path, _ = self.head()
-        if path is None:
+        """One row for each key, the latest."""
+        _, paths, _ = self.head()
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if len(paths) == 1 else self._latest(rows)
+
+    def _write(self, rows: DataFrame, version: int, base: bool, batch_ids: Sequence[str]) -> None:
+        name = f"v{version:06d}-{'base' if base else 'delta'}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{name}")
+        record = self.spark.createDataFrame([(version, f"{self.root}/{name}", base, list(batch_ids))], _MANIFEST_SCHEMA)
+        record.coalesce(1).write.json(f"{self._manifest}/{name}")
 
     def commit(self, rows: DataFrame, batch_ids: Sequence[str]) -> int:
-        """Merge ``rows`` (the rows of ``batch_ids``) into the store as one new version."""
-        version, path, _ = self.head()
-        incoming = rows.select(*self.schema.fieldNames())
-        merged_input = incoming if path is None else self.current().unionByName(incoming)
-        columns = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
-        merged = latest_by_key(merged_input, self.key, self.order, columns).select(*self.schema.fieldNames())
-        new_version = version + 1
-        attempt = uuid.uuid4().hex
-        data = f"{self.root}/v{new_version:06d}-{attempt}"
-        merged.write.parquet(data)
-        record = self.spark.createDataFrame([(new_version, data, list(batch_ids))], _MANIFEST_SCHEMA)
-        record.coalesce(1).write.json(f"{self._manifest}/v{new_version:06d}-{attempt}")
-        return new_version
+        """Add ``rows`` (the rows of ``batch_ids``) as one delta; compacts first if enough deltas have gathered."""
+        version, paths, _ = self.head()
+        if len(paths) > self.compact_after:
+            self.compact()
+        self._write(self._latest(rows.select(*self.schema.fieldNames())), version + 1, False, batch_ids)
+        return version + 1
+
+    def compact(self) -> None:
+        """Merge the base and its deltas into a new base; the current table stays the same."""
+        version, paths, _ = self.head()
+        if len(paths) > 1:
+            self._write(self.current(), version, True, [])
 
 
 def pending_batches(batches: DataFrame, batch_column: str, applied: Sequence[str]) -> list[str]:
@@ -98,10 +107,13 @@ def pending_batches(batches: DataFrame, batch_column: str, applied: Sequence[str
 
 
 def apply_batches(store: KeyedStore, batches: DataFrame, batch_column: str,
-                  batches_per_commit: int = 64, max_commits: int | None = None) -> int:
+                  batches_per_commit: int = 64, max_commits: int | None = None,
+                  within: Callable[[str, str], Column] | None = None) -> int:
     """Apply every pending batch of ``batches`` in batch order; returns the commits made.
 
     ``max_commits`` stops early (as a crash would); calling again resumes.
+    ``within(first, last)`` may state the batches of a commit as a range of a stored
+    column, so that each commit reads only its own part of the input.
     """
     _, _, applied = store.head()
     todo = pending_batches(batches, batch_column, applied)
@@ -110,7 +122,8 @@ def apply_batches(store: KeyedStore, batches: DataFrame, batch_column: str,
         if max_commits is not None and commits >= max_commits:
             break
         chunk = todo[start:start + batches_per_commit]
-        rows = batches.filter(F.col(batch_column).cast("string").isin(chunk))
+        rows = batches if within is None else batches.filter(within(chunk[0], chunk[-1]))
+        rows = rows.filter(F.col(batch_column).cast("string").isin(chunk))
         store.commit(rows, chunk)
         commits += 1
     return commits

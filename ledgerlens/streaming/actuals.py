@@ -26,18 +26,19 @@ the whole history. The exception feed recomputes the exceptions from it and
 the static plan cells after every batch and records each cell that entered
 the exception set (raised), changed its percent (changed) or left it (cleared).
 
-Cost: step 2 reads the touched buckets of the versions log, column-pruned;
-with micro-batches much larger than the bucket count every bucket is
-touched. The log gains one small file per bucket and batch, so a long-running
-stream needs periodic compaction of old batches.
+Cost: step 2 reads the touched buckets of the versions log, column-pruned. Only
+lines that change something enter the log. Every ``compact_every`` batches, what
+earlier batches wrote is merged into one version for each transaction; later
+batches read that and the few batches since, so the cost of a batch doesn't grow
+with the number of batches before it.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,7 @@ from ledgerlens.functions.money import money
 from ledgerlens.operators.current import latest_by_key
 from ledgerlens.operators.grid import REVENUE_CELL, ReportInputs
 from ledgerlens.plans.standard import exceptions_report_from
+from ledgerlens.sources.tables import read_or_empty
 
 STREAM_COLUMNS = ("transaction_id", "loaded_at", "date_key", "region_id", "net_revenue")
 
@@ -62,14 +64,9 @@ _CELLS_SCHEMA = T.StructType([
     T.StructField("month", T.IntegerType()), T.StructField("actual", T.DecimalType(18, 2)),
     T.StructField("lines", T.LongType()), T.StructField("batch_id", T.LongType())])
 
-_REFRESH_SCHEMA = T.StructType([T.StructField("refreshed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
-
+_COMPACTED_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch_id", T.LongType())])
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+_REFRESH_SCHEMA = T.StructType([T.StructField("refreshed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
 
 
 def _write_partition(df: DataFrame, path: str, *partition_by: str) -> None:
@@ -92,7 +89,9 @@ class CurrentActualsState:
     spark: SparkSession
     root: str
     buckets: int = 16
+    compact_every: int = 16
     _last_batch: int | None = field(default=None, init=False, repr=False)
+    _compacted: list[tuple[int, str]] | None = field(default=None, init=False, repr=False)
 
     @property
     def versions_path(self) -> str:
@@ -104,10 +103,38 @@ class CurrentActualsState:
         return f"{self.root}/monthly_actuals"
 
     def versions(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.versions_path, _VERSION_SCHEMA)
+        return read_or_empty(self.spark, self.versions_path, _VERSION_SCHEMA)
 
     def snapshots(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.cells_path, _CELLS_SCHEMA)
+        return read_or_empty(self.spark, self.cells_path, _CELLS_SCHEMA)
+
+    def _compaction_before(self, batch_id: int) -> tuple[int, str | None]:
+        """The last batch whose versions are merged, among those before ``batch_id``, and where; (-1, None) if none are."""
+        if self._compacted is None:
+            log = read_or_empty(self.spark, f"{self.root}/compactions", _COMPACTED_SCHEMA)
+            self._compacted = [(r["batch_id"], r["path"]) for r in log.collect()]
+        return max((c for c in self._compacted if c[0] < batch_id), default=(-1, None))
+
+    def versions_before(self, batch_id: int) -> DataFrame:
+        """What batches before ``batch_id`` logged: the merged versions, then the batches since."""
+        upto, path = self._compaction_before(batch_id)
+        since = self.versions().filter((F.col("batch_id") < batch_id) & (F.col("batch_id") > upto)).drop("batch_id")
+        if path is None:
+            return since
+        merged = T.StructType([f for f in _VERSION_SCHEMA if f.name != "batch_id"])
+        return self.spark.read.schema(merged).parquet(path).unionByName(since)
+
+    def compact(self, batch_id: int) -> None:
+        """Merge what batches before ``batch_id`` logged into one version for each transaction.
+
+        The merged table counts once it is recorded. A batch that is replayed later reads
+        an earlier one, so results don't depend on when compaction ran.
+        """
+        path = f"{self.root}/merged/{batch_id - 1}-{uuid.uuid4().hex}"
+        columns = [f.name for f in _VERSION_SCHEMA if f.name not in ("transaction_id", "loaded_at", "batch_id")]
+        latest_by_key(self.versions_before(batch_id), "transaction_id", "loaded_at", columns).write.partitionBy("bucket").parquet(path)
+        _write_partition(self.spark.createDataFrame([(path, batch_id - 1)], _COMPACTED_SCHEMA), f"{self.root}/compactions")
+        self._compacted = [*(self._compacted or []), (batch_id - 1, path)]
 
     def _snapshot_before(self, batch_id: int) -> DataFrame:
         """The newest snapshot written by a batch earlier than ``batch_id`` (empty when none).
@@ -136,9 +163,10 @@ class CurrentActualsState:
             new.unpersist()
 
     def _fold(self, new: DataFrame, batch_id: int) -> None:
+        if batch_id - self._compaction_before(batch_id)[0] > self.compact_every:
+            self.compact(batch_id)
         touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        earlier = (self.versions().filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
-                   .drop("batch_id", "bucket"))
+        earlier = self.versions_before(batch_id).filter(F.col("bucket").isin(touched)).drop("bucket")
         seen = earlier.join(new.select("transaction_id"), "transaction_id", "left_semi")
         old = latest_by_key(seen, "transaction_id", "loaded_at", ["region_id", "year", "month", "net_revenue"])
         old = old.select("transaction_id", *[F.col(c).alias(f"o_{c}") for c in
@@ -155,8 +183,8 @@ class CurrentActualsState:
                     .agg(money(F.sum("actual")).alias("actual"), F.sum("lines").cast("bigint").alias("lines"))
                     .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         _write_partition(snapshot, self.cells_path)
-        _write_partition(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.versions_path,
-                         "bucket", "batch_id")
+        logged = changed.select(*new.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        _write_partition(logged, self.versions_path, "bucket", "batch_id")
         self._last_batch = batch_id
 
     def monthly_actuals(self, up_to_batch: int | None = None) -> DataFrame:
@@ -220,13 +248,13 @@ class ExceptionFeed:
     def _last_refresh(self, before_batch: int | None = None) -> int | None:
         if before_batch is not None and self._last_refresh_id is not None and self._last_refresh_id < before_batch:
             return self._last_refresh_id
-        log = _read_or_empty(self.spark, self.refreshes_path, _REFRESH_SCHEMA)
+        log = read_or_empty(self.spark, self.refreshes_path, _REFRESH_SCHEMA)
         if before_batch is not None:
             log = log.filter(F.col("batch_id") < before_batch)
         return log.agg(F.max("batch_id")).collect()[0][0]
 
     def _snapshot(self, batch_id: int | None) -> DataFrame:
-        snaps = _read_or_empty(self.spark, self.snapshots_path, _EXCEPTION_SCHEMA)
+        snaps = read_or_empty(self.spark, self.snapshots_path, _EXCEPTION_SCHEMA)
         if batch_id is None:
             return snaps.limit(0).drop("batch_id")
         return snaps.filter(F.col("batch_id") == batch_id).drop("batch_id")

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("fact_sales", "dim_customer", "budget_revenue", "budget_opex", "actual_opex",
-          "dim_region", "dim_channel", "dim_department", "dim_product", "budget_channel", "budget_revision")
+          "dim_region", "dim_channel", "dim_department", "dim_product", "budget_channel", "budget_product", "budget_revision")
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -140,7 +140,8 @@ def test_upsert_stops_and_resumes_without_loss_or_double_apply(spark, tmp_path):
     assert apply_batches(store, batches, "batch", batches_per_commit=1) == 0
     got = {r.transaction_id: r.net_revenue for r in store.current().collect()}
     assert got == _expected(batches)
-    version, _, applied = store.head()
+    version, paths, applied = store.head()
+    assert len(paths) == 4  # a delta for each commit
     assert version == 4 and applied == ["2025-01-01", "2025-01-02", "2025-01-05", "2025-01-09"]
 
 
@@ -153,6 +154,28 @@ def test_upsert_in_one_commit_equals_one_by_one(spark, tmp_path):
     assert sorted(map(tuple, a.current().collect())) == sorted(map(tuple, b.current().collect()))
 
 
+def test_compaction_keeps_the_table_and_one_version_of_each_key(spark, tmp_path):
+    batches = _batches(spark)
+    store = KeyedStore(spark, str(tmp_path / "store"), SCHEMAS["fact_sales"], compact_after=2)
+    apply_batches(store, batches, "batch", batches_per_commit=1, max_commits=3)
+    before = sorted(map(tuple, store.current().collect()))
+    store.compact()
+    _, paths, applied = store.head()
+    assert len(paths) == 1 and applied == ["2025-01-01", "2025-01-02", "2025-01-05"]
+    stored = spark.read.parquet(paths[0])
+    assert stored.count() == stored.select("transaction_id").distinct().count() == 3
+    assert sorted(map(tuple, store.current().collect())) == before
+    again = KeyedStore(spark, str(tmp_path / "store"), SCHEMAS["fact_sales"], compact_after=2)
+    assert apply_batches(again, batches, "batch", batches_per_commit=1) == 1
+    assert {r.transaction_id: r.net_revenue for r in again.current().collect()} == _expected(batches)
+
+
+def test_commits_write_only_their_own_rows(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "store"), SCHEMAS["fact_sales"])
+    apply_batches(store, _batches(spark), "batch", batches_per_commit=1)
+    assert [spark.read.parquet(p).count() for p in store.head()[1]] == [1, 2, 2, 1]
+
+
 def test_posting_reversals_count_pairs_without_pairing(spark):
     rows = [(1, 10, 2025, 1, D("50.00")), (2, 10, 2025, 1, D("-50.00")),     # a reversal pair
             (3, 10, 2025, 1, D("50.00")),                                    # a second +50 without partner

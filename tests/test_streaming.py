@@ -48,6 +48,19 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     assert _cells(state.monthly_actuals()) == {(1, 2025, 1): (D("190.00"), 3), (2, 2025, 2): (D("30.00"), 1)}
 
 
+def test_compaction_changes_no_result_and_replays_stay_right(spark, tmp_path):
+    plain, merged = CurrentActualsState(spark, str(tmp_path / "a")), CurrentActualsState(spark, str(tmp_path / "b"), compact_every=2)
+    for i, line in enumerate(LINES):
+        for state in (plain, merged):
+            state.apply(_batch(spark, [line]), i)
+    assert _cells(merged.monthly_actuals()) == _cells(plain.monthly_actuals()) == {(1, 2025, 1): (D("190.00"), 3), (2, 2025, 2): (D("30.00"), 1)}
+    restarted = CurrentActualsState(spark, str(tmp_path / "b"), compact_every=2)
+    restarted.apply(_batch(spark, [LINES[6]]), 6)   # the last batch again, as after a crash
+    assert _cells(restarted.monthly_actuals()) == _cells(plain.monthly_actuals())
+    assert spark.read.parquet(str(tmp_path / "b" / "compactions")).count() >= 2
+    assert plain.versions().count() == 5            # a copy and an outdated version change nothing and are not logged
+
+
 def test_restated_line_moving_cells_leaves_the_old_cell(spark, tmp_path):
     state = CurrentActualsState(spark, str(tmp_path))
     state.apply(_batch(spark, [sale(9, 20250105, 1, D("5.00"), ts("2025-01-06"))]), 0)
