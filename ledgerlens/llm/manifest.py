@@ -21,10 +21,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import stored
+from ledgerlens.operators.ranking import placed
 
 #: Levels of the tree in one record of the store: 1,024 leaves at two children a node.
 SPAN = 10
@@ -46,26 +47,8 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda step: F.concat(step["before"], step["after"])), ""), 256)
 
 
-def ranked(rows: DataFrame, tree: str, order: Sequence[str]) -> DataFrame:
-    """`rows` with their `rank` from 0 in their tree and its number of rows `n`; nulls come first.
-
-    Ranks are counted within ranges of the whole order and moved by what lies before,
-    so a tree of any size is spread over all tasks.
-    """
-    parts = stored(rows.repartitionByRange(tree, *order).withColumn("range", F.spark_partition_id()), "manifest_ranges")
-    sizes = parts.groupBy(tree, "range").agg(F.count("*").alias("here"))
-    whole = Window.partitionBy(tree)
-    sizes = sizes.select(
-        F.col(tree).alias("of_tree"), F.col("range").alias("of_range"), F.sum("here").over(whole).alias("n"),
-        (F.sum("here").over(whole.orderBy("range")) - F.col("here")).alias("start"),
-    )
-    placed = parts.withColumn("place", F.row_number().over(Window.partitionBy("range", tree).orderBy(*order)) - 1)
-    joined = placed.join(sizes, (F.col("range") == F.col("of_range")) & F.col(tree).eqNullSafe(F.col("of_tree")))
-    return joined.withColumn("rank", F.col("place") + F.col("start")).drop("range", "of_tree", "of_range", "place", "start")
-
-
 def _pieces(nodes: DataFrame, fanout: int, span: int) -> DataFrame:
-    """Group each tree's nodes into pieces of `span` levels: every level's digests, and the digest on top.
+    """Group each tree's nodes, by their `place`, into pieces of `span` levels: every level's digests, and the digest on top.
 
     A tree that fits into one piece ends where one node is left.
     """
@@ -77,8 +60,8 @@ def _pieces(nodes: DataFrame, fanout: int, span: int) -> DataFrame:
         above = F.transform(runs, lambda i: F.sha2(F.array_join(F.slice(below, i * fanout + 1, F.lit(fanout)), ""), 256))
         return F.when((F.col("n") <= width) & (F.size(below) <= 1), levels).otherwise(F.concat(levels, F.array(above)))
 
-    members = F.sort_array(F.collect_list(F.struct("rank", "digest", "row")))
-    pieces = nodes.groupBy("tree", "n", F.floor(F.col("rank") / width).alias("piece")).agg(members.alias("members"))
+    members = F.sort_array(F.collect_list(F.struct("place", "digest", "row")))
+    pieces = nodes.groupBy("tree", "n", F.floor(F.col("place") / width).alias("piece")).agg(members.alias("members"))
     pieces = pieces.withColumn("levels", F.aggregate(F.sequence(F.lit(1), F.lit(span)), F.array("members.digest"), grown))
     digest = F.element_at(F.element_at("levels", -1), 1)
     return pieces.select("tree", F.ceil(F.col("n") / width).alias("n"), "piece", "levels", digest.alias("digest"), F.col("members.row").alias("rows"))
@@ -91,14 +74,14 @@ def _grow(nodes: DataFrame, fanout: int, span: int) -> list[DataFrame]:
         tiers.append(stored(_pieces(nodes, fanout, span), "manifest_pieces"))
         if (tiers[-1].agg(F.max("n")).first()[0] or 0) <= 1:
             return tiers
-        nodes = tiers[-1].select("tree", "n", F.col("piece").alias("rank"), "digest", F.lit(None).cast("boolean").alias("row"))
+        nodes = tiers[-1].select("tree", "n", F.col("piece").alias("place"), "digest", F.lit(None).cast("boolean").alias("row"))
 
 
 def _descend(requests: DataFrame, pieces: DataFrame, fanout: int, span: int) -> DataFrame:
     """Follow requests for whole pieces (`tree`, `piece`, `digest`, `subtree`, `proof`) to the nodes at their lowest level."""
     store = pieces.groupBy("digest").agg(F.first("levels").alias("levels"))
     known = pieces.select(F.col("tree").alias("of_tree"), F.col("piece").alias("of_piece"), "rows")
-    placed = requests.join(known, F.col("tree").eqNullSafe(F.col("of_tree")) & (F.col("piece") == F.col("of_piece")))
+    found = requests.join(known, F.col("tree").eqNullSafe(F.col("of_tree")) & (F.col("piece") == F.col("of_piece")))
 
     def siblings(at: Column) -> Column:
         def step(level: Column) -> Column:
@@ -113,10 +96,10 @@ def _descend(requests: DataFrame, pieces: DataFrame, fanout: int, span: int) ->
         return F.transform(F.slice(F.sequence(F.lit(0), F.greatest(inner, F.lit(1)) - 1), F.lit(1), inner), step)
 
     nodes = F.transform(F.get("levels", F.lit(0)), lambda digest, at: F.struct(
-        (F.col("piece") * fanout**span + at).alias("rank"), digest.alias("digest"),
+        (F.col("piece") * fanout**span + at).alias("place"), digest.alias("digest"),
         F.concat(siblings(at), "proof").alias("proof"), F.get("rows", at).alias("row"),
     ))
-    return placed.join(store, "digest").select("tree", "subtree", F.inline(nodes))
+    return found.join(store, "digest").select("tree", "subtree", F.inline(nodes))
 
 
 @dataclass
@@ -132,7 +115,7 @@ class Manifest:
     def _follow(self, requests: DataFrame, tiers: list[DataFrame]) -> DataFrame:
         for pieces in reversed(tiers[1:]):
             found = _descend(requests, pieces, self.fanout, self.span)
-            requests = found.select("tree", "subtree", F.col("rank").alias("piece"), "digest", "proof")
+            requests = found.select("tree", "subtree", F.col("place").alias("piece"), "digest", "proof")
         return _descend(requests, tiers[0], self.fanout, self.span)
 
     def proofs(self) -> DataFrame:
@@ -160,8 +143,8 @@ def build_manifest(
     """
     row = F.struct(*(F.col(c) for c in dict.fromkeys([key, *keep])))
     leaves = documents.select(F.col(group).alias("tree"), F.col(key).alias("key"), leaf_digest([F.col(c) for c in columns]).alias("digest"), row.alias("row"))
-    rows = _grow(ranked(stored(leaves, "manifest_leaves"), "tree", ["key", "digest"]), fanout, span)
+    rows = _grow(placed(stored(leaves, "manifest_leaves"), "tree", ["key", "digest"]), fanout, span)
     tops = rows[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "digest", F.struct("tree").alias("row"))
-    groups = _grow(ranked(tops, "tree", ["key"]), fanout, span)
+    groups = _grow(placed(tops, "tree", ["key"]), fanout, span)
     top = groups[-1].first()
     return Manifest(top and top.digest, rows, groups, fanout, span)
