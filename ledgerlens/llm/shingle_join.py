@@ -36,6 +36,8 @@ _BYTES = ORDER_BITS // 8
 SIZE_RATIO = 1.5
 #: Orders that a set is cut in, one after the other, while too many of its fragments are empty.
 ORDERS = 8
+#: A fragment that more documents hold is common: mostly part of a passage that they share.
+COMMON = 32
 #: A block of a family holds about so many documents and shingles; two blocks meet at a time.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 1_000_000
 #: Cells of the matrix of documents and shingles that is multiplied at a time.
@@ -133,7 +135,12 @@ def _fragments(size: int, threshold: float):
                     sent = ~empty | (few[doc] if order == ORDERS - 1 else False)
                     nth = np.arange(base[-1]) - base[doc]
                     keys = mix(content + mix((order << 56 | level[doc] << 32 | nth).astype(np.uint64)))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[sent].view(np.int64)), pa.array(ids[docs][doc[sent]])], names=["meet", "doc_id"])
+                    # of the fragments that a linked set is sure to share, so many are sent
+                    sure = parts - cuts.differences(level) - np.where(few & (order == ORDERS - 1), 0, np.bincount(doc[empty], minlength=len(docs)))
+                    cut = (order << 8 | level) << 32 | np.maximum(sure, 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[sent].view(np.int64)), pa.array(ids[docs][doc[sent]]), pa.array(cut[doc[sent]])], names=["meet", "doc_id", "cut"]
+                    )
                     docs, level = docs[few], level[few]
 
     return task
@@ -226,9 +233,15 @@ def _links(numerator: int, denominator: int):
 
 def shingle_links(texts: DataFrame, size: int, numerator: int, denominator: int, classes: DataFrame) -> DataFrame:
     """Links `(a, b)` that connect all linked documents; `classes` names one document for each set, and the set's size."""
-    meets = texts.mapInArrow(_fragments(size, numerator / denominator), "meet long, doc_id long")
-    pivots = meets.groupBy("meet").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last").drop("last")
-    found = meets.join(pivots, "meet").select("pivot", "doc_id").distinct()
+    meets = texts.mapInArrow(_fragments(size, numerator / denominator), "meet long, doc_id long, cut long")
+    pivots = meets.groupBy("meet").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), (F.count("*") > COMMON).alias("common"))
+    found = meets.join(pivots.where("pivot < last").drop("last"), "meet").groupBy("doc_id", "cut", "pivot").agg(
+        F.count_if("common").alias("common"), F.count_if(~F.col("common")).alias("own"))
+    found = stored(found, "shingle-meetings")
+    # a text that is sure to share a fragment besides its common ones needs none of those
+    bound = found.groupBy("doc_id", "cut").agg(F.sum("common").alias("n")).where("n > 0 AND n >= cut & 4294967295").select("doc_id", "cut")
+    common = found.where("own = 0").join(bound, ["doc_id", "cut"], "left_semi")
+    found = found.where("own > 0").union(common).select("pivot", "doc_id").distinct()
     named = found.join(classes, "doc_id").select("pivot", F.col("class").alias("doc_id"), "n_shingles")
     named = named.join(classes.select(F.col("doc_id").alias("pivot"), "class"), "pivot").select(F.col("class").alias("pivot"), "doc_id", "n_shingles")
     families = stored(named.distinct(), "shingle-families")
