@@ -1,11 +1,18 @@
 """Find training documents that hold items of a benchmark.
 
-The items form a small BM25 index in blocks; every training passage is a query
-against it. For each block, the index keeps the highest share of an item's own
-score that a word can add. Passages whose words cannot reach the threshold in a
-block skip it (block-max WAND, for thousands of passages at a time). What remains
-is scored item by item; each hit is then verified by the word shingles that the
-passage shares with the question and with the answer.
+The items form an inverted BM25 index: for each word, a posting for every item that
+has it, with the share of the item's own score that the word gives. Every training
+passage is a query against the index, answered by block-max WAND for thousands of
+passages at a time:
+
+1. A passage's words are taken from the weakest on. Those that can't reach the
+   threshold together are left aside: an item needs one of the others.
+2. The others lead to blocks of items. A block's bounds, with what the words left
+   aside can add at most, rule most blocks out.
+3. The items of the remaining blocks get their full score. Each hit is then verified
+   by the word shingles that the passage shares with the question and the answer.
+
+The index takes room for its postings only.
 """
 
 from __future__ import annotations
@@ -21,8 +28,8 @@ from ledgerlens.llm.words import sequence_hashes, slices, words_of
 
 #: BM25's saturation and length weights, and items in a block of the index.
 K1, B, ITEMS = 1.2, 0.75, 16
-#: Items in one index at most; a larger benchmark is searched in parts.
-INDEXED = 20_000
+#: Items in one index at most, so that every task can hold it; a larger benchmark is searched in parts.
+INDEXED = 200_000
 #: Share of an item's own BM25 score that a passage must reach.
 SCORE = 0.6
 #: Words of a shingle, and the share of an item's shingles that a passage must hold.
@@ -47,19 +54,53 @@ class BenchmarkIndex:
         rarity = np.log(1 + (n - held + 0.5) / (held + 0.5))
         part = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * self.sizes[item] / max(self.sizes.mean() if n else 1, 1)))
         own = np.bincount(item, weights=part, minlength=n)
-        self.share = np.zeros((len(self.terms) + 1, n), np.float32)  # the last row is for words that no item has
-        self.share[term, item] = part / own[item]
-        blocks = range(0, n, ITEMS)
-        self.bound = np.stack([self.share[:, i : i + ITEMS].max(axis=1) for i in blocks], axis=1) if n else np.zeros((1, 0), np.float32)
+        order = np.lexsort((item, term))
+        item, term, share = item[order], term[order], (part / own[item])[order]
+        self.blocks = -(-n // ITEMS)
+        block = term * max(self.blocks, 1) + item // ITEMS
+        new = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else np.zeros(0, np.int64)
+        #: one entry for each word and block of items: its highest share there, and its postings
+        self.block, self.bound = block[new], np.maximum.reduceat(share, new) if len(new) else share
+        self.first, self.item, self.share = np.append(new, len(item)), item, share
+        self.lists = np.searchsorted(self.block, np.arange(len(self.terms) + 1) * max(self.blocks, 1))
+        self.most = np.maximum.reduceat(self.bound, self.lists[:-1]) if len(new) else np.zeros(0)
         self.parts = [[self._shingles(t or "") for t in texts] for texts in (questions, answers)]
         for i, (question, answer) in enumerate(zip(*self.parts, strict=True)):
             if not len(question) and not len(answer):  # both are short: the item is verified as a whole
-                self.parts[0][i] = self._shingles(f"{questions[i] or ''} {answers[i] or ''}")
+                self.parts[0][i] = self._shingles(f"{questions[i] or ''} {answers[i] or ''}", least=1)
 
     @staticmethod
-    def _shingles(text: str) -> np.ndarray:
+    def _shingles(text: str, least: int = SHINGLE) -> np.ndarray:
+        """Distinct shingles; a text of fewer words, but `least`, is one."""
         hashes = words_of(pa.array([text], pa.string()), lower=True, letters=True).hash
-        return np.unique(sequence_hashes(hashes, SHINGLE)) if len(hashes) >= SHINGLE else np.zeros(0, np.uint64)
+        return np.unique(sequence_hashes(hashes, min(SHINGLE, len(hashes)))) if len(hashes) >= least else np.zeros(0, np.uint64)
+
+    def _candidates(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages (counted from 0), items and scores from the threshold on; the pairs of passage and term ascend."""
+        starts = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]]))
+        nth = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(passage))))
+        order = np.lexsort((self.most[term], nth))
+        upto = np.cumsum(self.most[term][order])
+        upto -= np.concatenate([[0.0], upto])[starts][nth]
+        aside = upto < SCORE
+        rest = np.bincount(nth, weights=self.most[term][order] * aside, minlength=len(starts))
+        nth_led, led = nth[~aside], term[order][~aside]
+        row, entry = _runs(self.lists[led], self.lists[led + 1])
+        pair, which = np.unique(nth_led[row] * max(self.blocks, 1) + self.block[entry] % max(self.blocks, 1), return_inverse=True)
+        reach = np.bincount(which, weights=self.bound[entry], minlength=len(pair)) + rest[pair // max(self.blocks, 1)]
+        pair = pair[reach >= SCORE - 1e-9]
+        # every word of such a passage in such a block
+        size = np.diff(np.append(starts, len(passage)))
+        row, at = _runs(starts[pair // max(self.blocks, 1)], starts[pair // max(self.blocks, 1)] + size[pair // max(self.blocks, 1)])
+        key = term[at] * max(self.blocks, 1) + pair[row] % max(self.blocks, 1)
+        entry = np.minimum(np.searchsorted(self.block, key), max(len(self.block) - 1, 0))
+        held = self.block[entry] == key
+        row, entry = row[held], entry[held]
+        posting_row, posting = _runs(self.first[entry], self.first[entry + 1])
+        found, which = np.unique((pair[row] // max(self.blocks, 1))[posting_row] * len(self.ids) + self.item[posting], return_inverse=True)
+        score = np.bincount(which, weights=self.share[posting], minlength=len(found))
+        found, score = found[score >= SCORE - 1e-9], score[score >= SCORE - 1e-9]
+        return found // len(self.ids), found % len(self.ids), score
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Text, item, first word of the passage, score and verified overlap of each hit."""
@@ -79,32 +120,37 @@ class BenchmarkIndex:
         passage, term = keys // size, keys % size
         hits: list[tuple[int, int, int, float, float]] = []
         if len(keys):
-            new = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]]))
-            stop, passages = np.append(new[1:], len(keys)), passage[new]
-            reach = np.add.reduceat(self.bound[term], new, axis=0)
-            for i in np.flatnonzero((reach >= SCORE).any(axis=1)):
-                terms, k = term[new[i] : stop[i]], int(passages[i])
+            passages, shingles, last_read = np.unique(passage), {}, -1
+            for nth, item, score in zip(*self._candidates(passage, term), strict=True):
+                k = int(passages[nth])
                 owner = int(np.searchsorted(base, k, side="right")) - 1
                 first = int(words.first[owner]) + (k - int(base[owner])) * step
                 last = min(first + 2 * step, int(words.first[owner + 1]))
-                shingles = None
-                for block in np.flatnonzero(reach[i] >= SCORE):
-                    scores = self.share[terms, block * ITEMS : (block + 1) * ITEMS].sum(axis=0)
-                    for item in np.flatnonzero(scores >= SCORE) + block * ITEMS:
-                        if shingles is None:
-                            shingles = np.unique(sequence_hashes(words.hash[first:last], SHINGLE))
-                        overlaps = [np.isin(p[item], shingles).mean() for p in self.parts if len(p[item])]
-                        if overlaps and min(overlaps) >= OVERLAP:
-                            hits.append((owner, int(item), first - int(words.first[owner]), float(scores[item - block * ITEMS]), float(min(overlaps))))
+                if k != last_read:
+                    shingles, last_read = {}, k
+                length = min(SHINGLE, int(self.sizes[item]))
+                if length not in shingles:
+                    shingles[length] = np.unique(sequence_hashes(words.hash[first:last], length))
+                overlaps = [np.isin(p[item], shingles[length]).mean() for p in self.parts if len(p[item])]
+                if overlaps and min(overlaps) >= OVERLAP:
+                    hits.append((owner, int(item), first - int(words.first[owner]), float(score), float(min(overlaps))))
         return tuple(np.array(c) for c in zip(*hits, strict=True)) if hits else ()
 
 
+def _runs(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each start to its stop, one run after another, with the number of the run."""
+    size = stop - start
+    run = np.repeat(np.arange(len(start)), size)
+    return run, np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - start, size)
+
+
 def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs `doc_id`, `item_id` with the best `score`, its `overlap` and the passage's `first_word`.
 
     `items` has `item_id`, `question` and `answer`; either text may be null. Both are
     verified, but for one of under five words; if both are that short, they are
-    verified as one text. An item of under five words in all is found nowhere. Case and punctuation do not count. Null texts hold nothing; rows without an id take no part.
+    verified as one text. Of an item of under five words in all, a passage must hold
+    the whole sequence. Case and punctuation do not count. Null texts hold nothing; rows without an id take no part.
     """
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "question", "answer")

@@ -2,7 +2,11 @@
 
 import random
 
-from ledgerlens.llm.decontamination import find_leaks, question_and_answer
+import numpy as np
+import pyarrow as pa
+
+from ledgerlens.llm.decontamination import SCORE, BenchmarkIndex, find_leaks, question_and_answer
+from ledgerlens.llm.words import words_of
 
 
 def test_planted_items_are_found_and_nothing_else(spark):
@@ -23,13 +27,32 @@ def test_planted_items_are_found_and_nothing_else(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == whole
 
 
+def test_same_candidates_as_an_exhaustive_scan():
+    """Near the threshold too: parts of items, mixed with other words."""
+    draw = random.Random(4)
+    vocabulary = ["the", "of", "and"] * 40 + [f"w{i}" for i in range(300)]
+    items = [draw.choices(vocabulary, k=draw.randint(1, 60)) for _ in range(150)]
+    index = BenchmarkIndex(list(range(150)), [" ".join(i) for i in items], [None] * 150)
+    passages = [draw.sample(i, k=max(1, int(len(i) * draw.uniform(0.3, 1)))) + draw.choices(vocabulary, k=draw.randint(0, 60)) for i in items * 2]
+    terms = [sorted({int(np.searchsorted(index.terms, h)) for h in words_of(pa.array([" ".join(p)])).hash if h in index.terms}) for p in passages]
+    pairs = np.array([(i, t) for i, own in enumerate(terms) for t in own])
+    passage, item, score = index._candidates(pairs[:, 0], pairs[:, 1])
+    share = np.zeros((len(index.terms), 150))
+    for entry, key in enumerate(index.block):
+        at = slice(index.first[entry], index.first[entry + 1])
+        share[key // index.blocks, index.item[at]] = index.share[at]
+    want = np.array([share[own].sum(axis=0) for own in terms])
+    assert {(int(a), int(b)) for a, b in zip(passage, item)} == {(int(a), int(b)) for a, b in np.argwhere(want >= SCORE - 1e-9)}
+    assert np.allclose(score, want[passage, item]) and len(score) > 150
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(30)) + ". The answer has more than five words."
     items = spark.createDataFrame([(1, text), (1, text), (2, None), (3, ""), (4, "too short"), (None, text)], "item_id long, text string")
     docs = spark.createDataFrame([(5, text), (5, text), (6, None), (7, ""), (None, text), (8, "too short"), (9, "x " * 90_000 + text), (10, text[:60])], "doc_id long, text string").selectExpr("*", "1 AS score", "2 AS item_id")
     out = find_leaks(docs, question_and_answer(items)).orderBy("doc_id").collect()
-    assert [(r.doc_id, r.item_id, round(r.score, 3), r.overlap) for r in out] == [(5, 1, 1.0, 1.0), (9, 1, 1.0, 1.0)]
-    assert out[1].first_word <= 90_000 < out[1].first_word + 128
+    assert [(r.doc_id, r.item_id, round(r.score, 3), r.overlap) for r in out] == [(5, 1, 1.0, 1.0), (8, 4, 1.0, 1.0), (9, 1, 1.0, 1.0)]
+    assert out[2].first_word <= 90_000 < out[2].first_word + 128
     assert find_leaks(docs, question_and_answer(items.where("false"))).collect() == []
     assert find_leaks(docs.where("false"), question_and_answer(items)).collect() == []
 
