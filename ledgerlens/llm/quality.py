@@ -159,16 +159,16 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(*(F.col(c).cast(kind).alias(c) for c, kind in kinds.items()))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame) -> list[QualityModel]:
-    """Fit on LABELLED documents at most: a model of `quality` 1 against 0, and one of `toxic` 0 against 1.
+def fit_quality(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> list[QualityModel]:
+    """Fit on `labelled` documents at most, and as many `unlabelled` ones that the views label for each other: a model of `quality` 1 against 0, and one of `toxic` 0 against 1.
 
     A model is left out if its labels are all alike. Of labels that contradict each
     other, the worse one counts.
     """
     told = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("sound"), (1 - F.max("toxic")).alias("civil"))
-    known = told.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("doc_id", *(F.coalesce(F.col(c).cast("int"), F.lit(-1)).alias(c) for c in ("sound", "civil")))
+    known = told.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled).select("doc_id", *(F.coalesce(F.col(c).cast("int"), F.lit(-1)).alias(c) for c in ("sound", "civil")))
     texts = _texts(documents)
-    other = texts.select("doc_id").where("doc_id IS NOT NULL").join(told, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED)
+    other = texts.select("doc_id").where("doc_id IS NOT NULL").join(told, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled)
     sample = texts.join(F.broadcast(known.union(other.select("doc_id", F.lit(-1), F.lit(-1)))), "doc_id").select("text", F.expr(METADATA).alias("metadata"), "sound", "civil")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +183,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> list[QualityModel]:
         column = found.column(name).combine_chunks()
         first = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
         views.append((column.flatten().to_numpy(), first, size))
-    labelled = [found.column(c).to_numpy() for c in ("sound", "civil")]
-    return [co_train(views, good) for good in labelled if (good == 0).any() and (good == 1).any()]
+    goods = [found.column(c).to_numpy() for c in ("sound", "civil")]
+    return [co_train(views, good) for good in goods if (good == 0).any() and (good == 1).any()]
 
 
 def score_quality(documents: DataFrame, models: list[QualityModel]) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text hashed at a time; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+#: Texts hashed at a time, so that the number of a text fits in 16 bits.
+SLICE_ROWS = 1 << 16
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -114,13 +116,13 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about `size` bytes of the text column at most."""
+    """Cut record batches so that each holds about `size` bytes of the text column and SLICE_ROWS rows at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+            to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1))
             yield batch.slice(at, to - at)
             at = to
