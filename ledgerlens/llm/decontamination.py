@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import sequence_hashes, slices, words_of
 
 #: BM25's saturation and length weights, and items in a block of the index.
-K1, B, ITEMS = 1.2, 0.75, 16
+K1, B, ITEMS = 1.2, 0.75, 64
 #: Items in one index at most, so that every task can hold it; a larger benchmark is searched in parts.
 INDEXED = 200_000
+#: Bounds of passages and blocks that are summed at a time.
+CELLS = 1 << 22
 #: Share of an item's own BM25 score that a passage must reach.
 SCORE = 0.6
 #: Words of a shingle, and the share of an item's shingles that a passage must hold.
@@ -54,16 +56,23 @@ class BenchmarkIndex:
         rarity = np.log(1 + (n - held + 0.5) / (held + 0.5))
         part = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * self.sizes[item] / max(self.sizes.mean() if n else 1, 1)))
         own = np.bincount(item, weights=part, minlength=n)
+        share, strongest = part / own[item], np.zeros(len(self.terms))
+        np.maximum.at(strongest, term, share)
+        #: words are numbered from the weakest on, so that a passage's sorted words begin with those to leave aside
+        self.number = np.empty(len(self.terms), np.int64)
+        self.number[np.argsort(strongest, kind="stable")] = np.arange(len(self.terms))
+        term = self.number[term]
         order = np.lexsort((item, term))
-        item, term, share = item[order], term[order], (part / own[item])[order]
+        item, term, share = item[order], term[order], share[order]
         self.blocks = -(-n // ITEMS)
         block = term * max(self.blocks, 1) + item // ITEMS
         new = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else np.zeros(0, np.int64)
         #: one entry for each word and block of items: its highest share there, and its postings
         self.block, self.bound = block[new], np.maximum.reduceat(share, new) if len(new) else share
         self.first, self.item, self.share = np.append(new, len(item)), item, share
+        self.in_block = self.block % max(self.blocks, 1)
         self.lists = np.searchsorted(self.block, np.arange(len(self.terms) + 1) * max(self.blocks, 1))
-        self.most = np.maximum.reduceat(self.bound, self.lists[:-1]) if len(new) else np.zeros(0)
+        self.most = np.sort(strongest)
         self.parts = [[self._shingles(t or "") for t in texts] for texts in (questions, answers)]
         for i, (question, answer) in enumerate(zip(*self.parts, strict=True)):
             if not len(question) and not len(answer):  # both are short: the item is verified as a whole
@@ -78,26 +87,29 @@ class BenchmarkIndex:
     def _candidates(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passages (counted from 0), items and scores from the threshold on; the pairs of passage and term ascend."""
         starts = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]]))
-        nth = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(passage))))
-        order = np.lexsort((self.most[term], nth))
-        upto = np.cumsum(self.most[term][order])
-        upto -= np.concatenate([[0.0], upto])[starts][nth]
-        aside = upto < SCORE
-        rest = np.bincount(nth, weights=self.most[term][order] * aside, minlength=len(starts))
-        nth_led, led = nth[~aside], term[order][~aside]
-        row, entry = _runs(self.lists[led], self.lists[led + 1])
-        pair, which = np.unique(nth_led[row] * max(self.blocks, 1) + self.block[entry] % max(self.blocks, 1), return_inverse=True)
-        reach = np.bincount(which, weights=self.bound[entry], minlength=len(pair)) + rest[pair // max(self.blocks, 1)]
-        pair = pair[reach >= SCORE - 1e-9]
+        size, blocks = np.diff(np.append(starts, len(passage))), max(self.blocks, 1)
+        nth, most = np.repeat(np.arange(len(starts)), size), self.most[term]
+        upto = np.cumsum(most)
+        led = np.flatnonzero(upto - np.repeat(upto[starts] - most[starts], size) >= SCORE)
+        rest = np.bincount(nth, weights=most, minlength=len(starts)) - np.bincount(nth[led], weights=most[led], minlength=len(starts))
+        pairs, some = [np.zeros(0, np.int64)], max(1, CELLS // blocks)
+        for begin in range(0, len(starts), some):  # so many passages that a number for each block of each fits
+            own = led[np.searchsorted(nth[led], begin) : np.searchsorted(nth[led], begin + some)]
+            row, entry = _runs(self.lists[term[own]], self.lists[term[own] + 1])
+            cell = (nth[own][row] - begin) * blocks + self.in_block[entry]
+            reach = np.bincount(cell, weights=self.bound[entry], minlength=min(some, len(starts) - begin) * blocks)
+            reach = reach + np.repeat(rest[begin : begin + some], blocks) - SCORE + 1e-9
+            pairs.append(np.flatnonzero(reach >= 0) + begin * blocks)
+        pair = np.concatenate(pairs)
         # every word of such a passage in such a block
         size = np.diff(np.append(starts, len(passage)))
-        row, at = _runs(starts[pair // max(self.blocks, 1)], starts[pair // max(self.blocks, 1)] + size[pair // max(self.blocks, 1)])
-        key = term[at] * max(self.blocks, 1) + pair[row] % max(self.blocks, 1)
+        row, at = _runs(starts[pair // blocks], starts[pair // blocks] + size[pair // blocks])
+        key = term[at] * blocks + pair[row] % blocks
         entry = np.minimum(np.searchsorted(self.block, key), max(len(self.block) - 1, 0))
         held = self.block[entry] == key
         row, entry = row[held], entry[held]
         posting_row, posting = _runs(self.first[entry], self.first[entry + 1])
-        found, which = np.unique((pair[row] // max(self.blocks, 1))[posting_row] * len(self.ids) + self.item[posting], return_inverse=True)
+        found, which = np.unique((pair[row] // blocks)[posting_row] * len(self.ids) + self.item[posting], return_inverse=True)
         score = np.bincount(which, weights=self.share[posting], minlength=len(found))
         found, score = found[score >= SCORE - 1e-9], score[score >= SCORE - 1e-9]
         return found // len(self.ids), found % len(self.ids), score
@@ -107,7 +119,7 @@ class BenchmarkIndex:
         words = words_of(texts, lower=True, letters=True)
         text, step, total = words.text_of_word(), self.reach // 2, len(words.hash)
         at = np.minimum(np.searchsorted(self.terms, words.hash), max(len(self.terms) - 1, 0))
-        term = np.where(self.terms[at] == words.hash, at, len(self.terms)) if len(self.terms) else np.zeros(total, np.int64)
+        term = np.where(self.terms[at] == words.hash, self.number[at], len(self.terms)) if len(self.terms) else np.zeros(total, np.int64)
         # each text is cut into steps; two neighbouring steps are a passage
         nth = np.arange(total) - words.first[text]
         steps = np.maximum(-(-words.counts // step), 1)
@@ -116,7 +128,8 @@ class BenchmarkIndex:
         known = np.flatnonzero(term < len(self.terms))
         size = np.int64(len(self.terms) + 1)
         keys = np.concatenate([piece[known] * size + term[known], (piece[known] - 1)[nth[known] >= step] * size + term[known][nth[known] >= step]])
-        keys = np.unique(keys)
+        keys.sort()
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
         passage, term = keys // size, keys % size
         hits: list[tuple[int, int, int, float, float]] = []
         if len(keys):

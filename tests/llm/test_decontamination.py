@@ -34,7 +34,7 @@ def test_same_candidates_as_an_exhaustive_scan():
     items = [draw.choices(vocabulary, k=draw.randint(1, 60)) for _ in range(150)]
     index = BenchmarkIndex(list(range(150)), [" ".join(i) for i in items], [None] * 150)
     passages = [draw.sample(i, k=max(1, int(len(i) * draw.uniform(0.3, 1)))) + draw.choices(vocabulary, k=draw.randint(0, 60)) for i in items * 2]
-    terms = [sorted({int(np.searchsorted(index.terms, h)) for h in words_of(pa.array([" ".join(p)])).hash if h in index.terms}) for p in passages]
+    terms = [sorted({int(index.number[np.searchsorted(index.terms, h)]) for h in words_of(pa.array([" ".join(p)])).hash if h in index.terms}) for p in passages]
     pairs = np.array([(i, t) for i, own in enumerate(terms) for t in own])
     passage, item, score = index._candidates(pairs[:, 0], pairs[:, 1])
     share = np.zeros((len(index.terms), 150))
