@@ -4,7 +4,7 @@ Maximum-scoring subsequence: a page is a row of blocks. The words of a block
 score by where they stand (a paragraph of an article scores high, an item of a
 menu low), each tag costs a little, and a linear scan finds the contiguous run
 of blocks with the highest sum. The run is then widened to the element that
-holds it, so that short first and last blocks stay.
+holds it, and to a headline just above that, so that short first and last blocks stay.
 
 The weights are log odds, counted over the pages whose publisher marked the
 article with an `article` or `main` element.
@@ -34,6 +34,11 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I
 )
+#: Names that set a part aside within an article too, where a header, a notice or related work belongs to the text.
+ASIDE_INSIDE = re.compile(
+    r"(?:^|\s)(?:ads?|ads?[_-]\S+|advert\S*|comments?|comments?[_-](?:area|list|section)|cookies?\S*|disqus\S*|newsletter\S*|popup|promo|shar(?:e|ing)(?:[_-](?:bar|buttons?|links?))?|"
+    r"sidebar|social\S*|sponsor\S*|subscribe\S*|widget)(?:$|\s)", re.I
+)
 #: The name of a single comment, which may be an `article` element too.
 COMMENT = re.compile(r"(?:^|[\s_-])comment(?:$|[\s_-])", re.I)
 ATTRIBUTE_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -41,6 +46,11 @@ MARKED = re.compile(r"<(?:article|main)\b", re.I)
 HOLDERS = {"article", "main", "section", "div", "body", "td"}
 BLOCKS = HOLDERS | set("address blockquote dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li ol p pre summary table tbody tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that may lack an end tag: what ends them when it opens beside them, and when it closes around them.
+CELLS, ROWS = {"td", "th", "tr", "tbody", "tfoot"}, {"tr", "table", "tbody", "thead", "tfoot"}
+OPEN_ENDED = {"p": (BLOCKS, BLOCKS - {"p"}), "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": (CELLS, ROWS), "th": (CELLS, ROWS), "tr": ({"tr", "tbody", "tfoot"}, {"table"})}
+#: Blocks between a headline and the text below it, at most.
+BYLINES = 3
 #: Score of a word in a place that no labelled page has, and of a tag.
 WORD, TAG = 0.5, -1.0
 #: Places that a model keeps, most frequent first.
@@ -111,12 +121,25 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, int, tuple, bool]]:
         if name in RAW and not closes:
             stop = RAW[name].search(page, at)
             at = stop.end() if stop else end
-        elif aside:
+            continue
+        if aside and aside[0] in OPEN_ENDED:
+            beside, around_it = OPEN_ENDED[aside[0]]
+            if len(aside) > 1:  # in a list or table within the part
+                aside = (aside[:-1] if closes else [*aside, name]) if name in around_it else aside
+                continue
+            if name in (around_it if closes else beside) or closes and name == aside[0]:
+                ended, aside = name == aside[0] and closes, []
+                if ended:
+                    continue
+            else:
+                aside = [*aside, name] if name in around_it else aside
+                continue
+        if aside:
             if name == aside[0]:
                 aside = aside[:-1] if closes else [*aside, name]
         elif not closes:
-            by_name = name not in ("article", "main") and begin not in around and ASIDE_NAMES.search(_names(found[3]))
             inside = any(x in ("article", "main") for _, x in holders)
+            by_name = name not in ("article", "main") and begin not in around and (ASIDE_INSIDE if inside else ASIDE_NAMES).search(_names(found[3]))
             if name not in VOID and name not in ("html", "body") and (name in ASIDE or name == "header" and not inside or by_name):
                 aside = [name]
             if name in HOLDERS:
@@ -140,7 +163,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     kept = [b for b in blocks_of(page or "") if not b[4]]
     best, low, high, total, start = 0.0, 0, 0, 0.0, 0
     for i, (text, place, tags, _, _) in enumerate(kept):
-        if total <= 0:
+        if total + tags * TAG <= TAG:  # a run of its own is no worse
             total, start = 0.0, i
         total += (text.count(" ") + 1) * weights.get(place, WORD) + (tags if i > start else 1) * TAG
         if total > best:
@@ -150,7 +173,11 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     common = [h for h in kept[low][3] if all(h in b[3] for b in kept[low:high])]
     marked = [h for h in common if h[1] in ("article", "main")]
     holder = (marked or [h for h in common if h[1] != "body"][-1:] or [None])[0]
-    return "\n\n".join(b[0] for i, b in enumerate(kept) if (holder in b[3] if holder else low <= i < high))
+    chosen = [i for i, b in enumerate(kept) if (holder in b[3] if holder else low <= i < high)]
+    if not marked and not any(kept[i][1].endswith(" h1") for i in chosen):  # the headline may stand above the text's own element
+        above = [i for i in range(max(0, chosen[0] - BYLINES - 1), chosen[0]) if kept[i][1].endswith(" h1")]
+        chosen = [*range(above[-1], chosen[0]), *chosen] if above else chosen
+    return "\n\n".join(kept[i][0] for i in chosen)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Main text of made-up pages with every part that does not belong to it."""
 
+import random
+
 from ledgerlens.llm.main_text import extract_main_text, main_text, place_weights
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
@@ -40,3 +42,37 @@ def test_names_do_not_set_articles_aside():
         assert main_text(page % (article % BODY), {}) == BODY
     comments = "<main><article><p>%s</p></article><div id=comments><article class='comment-body'><p>I like it.</p></article></div></main>"
     assert main_text(comments % BODY, {}) == BODY
+
+
+def test_parts_of_an_article_stay():
+    """Headers, notices and related work within an article are its text."""
+    for part in ("<header class='entry-header'><h1>Head</h1></header>", "<section class='related-work'><p>Head</p></section>", "<p id='notice'>Head</p>"):
+        assert main_text(f"<header><p>Site</p></header><article>{part}<p>{BODY}</p><div class='share-buttons'>Share it</div></article>", {}) == f"Head\n\n{BODY}"
+
+
+def test_end_tags_may_be_left_out():
+    assert main_text(f"<article><p class='ad'>Buy<p>{BODY}<p>End.</article>", {}) == f"{BODY}\n\nEnd."
+    assert main_text(f"<article><p>{BODY}</p><ul><li class='ad'>Buy<ul><li>more</ul> now<li>Stay</ul><p>End.</article>", {}) == f"{BODY}\n\nStay\n\nEnd."
+    assert main_text(f"<article><table><tr><td class='ad'>Buy<td>{BODY}<tr><td>End.</table></article>", {}) == f"{BODY}\n\nEnd."
+
+
+def test_a_headline_above_the_text():
+    page = "<body><div class=menu><p>a b</p></div><div class=page><h1>Head</h1><p>By me</p><div class=text><p>%s</p><p>End.</p></div></div><div><p>x</p></div></body>"
+    assert main_text(page % BODY, {"div p": 1.0}) == f"Head\n\nBy me\n\n{BODY}\n\nEnd."
+
+
+def test_best_run_against_a_search_over_all_runs():
+    draw = random.Random(6)
+    for _ in range(200):
+        blocks = [(draw.choice(["p", "li", "h2"]), draw.randint(1, 12)) for _ in range(draw.randint(1, 9))]
+        page = "".join(f"<{tag}>{' '.join(f'{i}w' for _ in range(n))}</{tag}>" for i, (tag, n) in enumerate(blocks))
+        weights = {" p": 1.0, " li": -1.0, " h2": 0.3}
+        tags = {i: 2.0 if i else 1.0 for i in range(len(blocks))}
+        score = lambda low, high: sum(n * weights[f" {tag}"] for tag, n in blocks[low:high]) - 1 - sum(tags[i] for i in range(low + 1, high))
+        best = max((score(low, high), -low, -high) for low in range(len(blocks)) for high in range(low + 1, len(blocks) + 1))
+        found = main_text(page, weights).split("\n\n") if main_text(page, weights) else []
+        if best[0] > 0:
+            first, last = int(found[0].split("w")[0]), int(found[-1].split("w")[0])
+            assert abs(score(first, last + 1) - best[0]) < 1e-9
+        else:
+            assert found == []
