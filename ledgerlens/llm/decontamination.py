@@ -38,6 +38,8 @@ SCORE = 0.6
 SHINGLE, OVERLAP = 5, 0.8
 #: Words of a passage at least; passages overlap by half, so no item of up to half a passage is split.
 PASSAGE = 128
+#: Bytes of text searched at a time. A search needs about 150 times that, in each Python worker.
+SEARCHED_BYTES = 1 << 19
 
 
 class BenchmarkIndex:
@@ -149,6 +151,13 @@ class BenchmarkIndex:
                     hits.append((owner, int(item), first - int(words.first[owner]), float(score), float(min(overlaps))))
         return tuple(np.array(c) for c in zip(*hits, strict=True)) if hits else ()
 
+    def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hits in batches of `doc_id` and `text`, searched in small slices so that memory stays low."""
+        for batch in slices(batches, size=SEARCHED_BYTES):
+            if hits := self.search(batch.column("text")):
+                text, item, first, score, overlap = hits
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(self.ids[item]), pa.array(score), pa.array(overlap), pa.array(first)], names=["doc_id", "item_id", "score", "overlap", "first_word"])
+
 
 def _runs(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers from each start to its stop, one run after another, with the number of the run."""
@@ -173,11 +182,7 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
         sent = documents.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.question for r in rows], [r.answer for r in rows]))
 
         def task(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(*sent.value)
-            for batch in slices(batches):
-                if hits := index.search(batch.column("text")):
-                    text, item, first, score, overlap = hits
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(index.ids[item]), pa.array(score), pa.array(overlap), pa.array(first)], names=["doc_id", "item_id", "score", "overlap", "first_word"])
+            yield from BenchmarkIndex(*sent.value).leaks(batches)
 
         hits = texts.mapInArrow(task, "doc_id long, item_id long, score double, overlap double, first_word long")
         found = hits if found is None else found.union(hits)

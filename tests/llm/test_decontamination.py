@@ -1,6 +1,7 @@
 """Leaks against brute-force search, and odd rows. All texts are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -70,3 +71,19 @@ def test_questions_and_answers_of_their_own(spark):
     items = question_and_answer(spark.createDataFrame(rows, "item_id long, question string, answer string"))
     docs = spark.createDataFrame([(5, f"{long} these five words answer it"), (6, f"{long} but nobody knows it"), (7, "Who asks this here? Four words say it.")], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(5, 1), (7, 2)}
+
+
+def test_memory_of_a_search_does_not_follow_the_size_of_a_batch():
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(2000)]
+    item = " ".join(draw.choices(words, k=30))
+    texts = [" ".join(draw.choices(words, k=500)) for _ in range(2500)]
+    texts[7] += " " + item
+    index = BenchmarkIndex([1], [item], [None])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    found = [r["doc_id"] for b in index.leaks(iter([batch])) for r in b.to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [7]
+    assert most < 100e6
