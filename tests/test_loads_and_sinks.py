@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frames import sale, ts, write_star
+from ledgerlens.operators.current import latest_by_key
 from ledgerlens.plans import jobs
 from ledgerlens.sources.csv import csv_export, csv_scan
 from ledgerlens.sources.star import SCHEMAS
@@ -208,3 +209,17 @@ def test_each_run_gets_its_own_folder(spark):
     from ledgerlens.sources.workspace import run_dir, shared_dir
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(shared_dir(spark))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_rows_are_picked_without_holding_a_task_in_a_hash_table(spark):
+    names = SCHEMAS["fact_sales"].fieldNames()
+    rows = [sale(1, 20250105, 1, D("10.00"), ts("2025-01-06")), sale(1, 20250105, 2, D("12.00"), ts("2025-03-01"), discount=None),
+            sale(1, 20250105, 1, D("11.00"), ts("2025-02-01")), sale(2, 20250105, 1, D("3.00"), ts("2025-01-06")),
+            sale(2, 20250105, 1, D("3.00"), ts("2025-01-06")), sale(None, 20250105, 3, D("4.00"), ts("2025-01-06"))]
+    latest = latest_by_key(spark.createDataFrame(rows, SCHEMAS["fact_sales"]), "transaction_id", "loaded_at", names).select(*names)
+    assert sorted(map(str, map(tuple, latest.collect()))) == sorted(map(str, [tuple(rows[1]), tuple(rows[3]), tuple(rows[5])]))
+    assert "max_by" not in _plan(latest)
