@@ -13,7 +13,8 @@ from frames import sale, ts, write_star
 from ledgerlens.operators.current import latest_by_key
 from ledgerlens.plans import jobs
 from ledgerlens.sources.csv import csv_export, csv_scan
-from ledgerlens.sources.star import SCHEMAS
+from ledgerlens.sources.loads import classify_sales
+from ledgerlens.sources.star import SCHEMAS, star_scan
 from ledgerlens.sources.upsert import KeyedStore, apply_batches
 
 
@@ -223,3 +224,6 @@ def test_whole_rows_are_picked_without_holding_a_task_in_a_hash_table(spark):
     latest = latest_by_key(spark.createDataFrame(rows, SCHEMAS["fact_sales"]), "transaction_id", "loaded_at", names).select(*names)
     assert sorted(map(str, map(tuple, latest.collect()))) == sorted(map(str, [tuple(rows[1]), tuple(rows[3]), tuple(rows[5])]))
     assert "max_by" not in _plan(latest)
+
+def test_the_sales_load_picks_whole_rows_the_same_way(spark, dirty_star):
+    assert "max_by" not in _plan(classify_sales(star_scan(spark, dirty_star)))
