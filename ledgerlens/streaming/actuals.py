@@ -173,6 +173,15 @@ class CurrentActualsState:
                                              ("loaded_at", "region_id", "year", "month", "net_revenue")])
         pair = new.join(old, "transaction_id", "left")
         changed = pair.filter(F.col("o_loaded_at").isNull() | (F.col("loaded_at") > F.col("o_loaded_at")))
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)  # both tables are written from it
+        try:
+            self._write(changed, new.columns, batch_id)
+        finally:
+            changed.unpersist()
+        self._last_batch = batch_id
+
+    def _write(self, changed: DataFrame, columns: list[str], batch_id: int) -> None:
+        """The snapshot after a batch, and the batch's versions in few files for each bucket."""
         plus = changed.select(*REVENUE_CELL, F.col("net_revenue").alias("d"), F.lit(1).alias("n"))
         minus = changed.filter(F.col("o_loaded_at").isNotNull()).select(
             F.col("o_region_id").alias("region_id"), F.col("o_year").alias("year"),
@@ -183,9 +192,8 @@ class CurrentActualsState:
                     .agg(money(F.sum("actual")).alias("actual"), F.sum("lines").cast("bigint").alias("lines"))
                     .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         _write_partition(snapshot, self.cells_path)
-        logged = changed.select(*new.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        _write_partition(logged, self.versions_path, "bucket", "batch_id")
-        self._last_batch = batch_id
+        logged = changed.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        _write_partition(logged.hint("rebalance", F.col("bucket")), self.versions_path, "bucket", "batch_id")
 
     def monthly_actuals(self, up_to_batch: int | None = None) -> DataFrame:
         """(region_id, year, month, actual, lines) after ``up_to_batch`` (default: the last batch).
