@@ -36,6 +36,9 @@ FACT_COLUMNS = ["transaction_id", "date_key", "year", "month", "product_id", "re
                 "customer_id", "quantity", "unit_price", "unit_cost", "gross_revenue", "discount_amt",
                 "net_revenue", "total_cost", "gross_profit", "loaded_at"]
 
+# Ids of a dimension that a load may send to every executor.
+BROADCAST_IDS = 2_000_000
+
 
 @dataclass
 class LoadResult:
@@ -46,11 +49,13 @@ class LoadResult:
 def _flag_membership(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
     """Adds boolean ``flag``: whether df[key] occurs in ``ids`` (never for NULL).
 
-    The lines are read once. Adaptive execution broadcasts the distinct ids when
-    their measured size is under the broadcast threshold; beyond it, a sort-merge
-    join splits the partitions of hot keys.
+    The lines are read once. Up to BROADCAST_IDS distinct ids are sent to every
+    executor, so that the lines stay in the partitions they are in; beyond it, a
+    sort-merge join splits the partitions of hot keys.
     """
     known = ids.groupBy(key).agg(F.count(F.lit(1)).alias("_known"))
+    if known.count() <= BROADCAST_IDS:
+        known = F.broadcast(known)
     return df.join(known, key, "left").withColumn(flag, F.col("_known").isNotNull()).drop("_known")
 
 

@@ -227,3 +227,12 @@ def test_whole_rows_are_picked_without_holding_a_task_in_a_hash_table(spark):
 
 def test_the_sales_load_picks_whole_rows_the_same_way(spark, dirty_star):
     assert "max_by" not in _plan(classify_sales(star_scan(spark, dirty_star)))
+
+
+def test_more_rows_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlens.operators.current.SORTED_ROWS", 2)
+    names = SCHEMAS["fact_sales"].fieldNames()
+    rows = [sale(i % 30, 20250105, 1, D(i), ts("2025-01-06") if i < 30 else ts("2025-01-07")) for i in range(60)]
+    latest = latest_by_key(spark.createDataFrame(rows, SCHEMAS["fact_sales"]), "transaction_id", "loaded_at", names)
+    assert latest.rdd.getNumPartitions() == 30
+    assert sorted((r.transaction_id, r.net_revenue) for r in latest.collect()) == [(i, D(i + 30)) for i in range(30)]
