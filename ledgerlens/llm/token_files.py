@@ -22,8 +22,10 @@ from ledgerlens.llm.range_coder import BLOCK, decode, encode
 from ledgerlens.llm.tables import stored
 from ledgerlens.llm.words import slices, words_of
 
-#: Blocks coded at a time, words given to the tokenizer at a time, and words whose tokens a worker remembers.
-BLOCKS, WORDS, REMEMBERED = 1024, 20_000, 1_000_000
+#: Blocks held and decoded at a time, texts given to the tokenizer at a time, words in such a text, and words whose tokens a worker remembers.
+BLOCKS, WORDS, LINE, REMEMBERED = 1024, 20_000, 100, 1_000_000
+#: Bytes of text whose words are found at a time, and blocks coded at a time: their arrays stay in memory that the worker uses again.
+TEXT_BYTES, CODED = 1 << 19, 512
 ROWS = "part int, nth long, n_tokens long, docs array<long>, lengths array<long>, blocks array<binary>"
 
 
@@ -42,12 +44,17 @@ class WordTokens:
     and drop it, which `splits_at_space` tests on the tokenizer's own description.
     """
 
+    #: Parts words that go to the tokenizer as one text; words that hold it go alone.
+    PARTING = "0"
+
     def __init__(self, model: str) -> None:
         self.tokenizer = _tokenizer(model)
+        self.parting = self.tokenizer.encode(self.PARTING, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.first, self.tokens = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        """`known` is sorted; `place` has the number of each known word, by which `first` has its first token."""
+        self.known, self.place, self.first, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All tokens, each text followed by `end`, and the number of tokens of each text."""
@@ -55,25 +62,42 @@ class WordTokens:
         distinct, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = ~np.isin(distinct, self.known, assume_unique=True)
+        near = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[near] != distinct
+        new |= near == len(self.known)
         data = words.data.tobytes()
         strings = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)]
-        found = [e.ids for i in range(0, len(strings), WORDS) for e in self.tokenizer.encode_batch_fast(strings[i : i + WORDS], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        fresh = np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum()))
-        keys = np.concatenate([self.known, distinct[new]])
-        start = np.concatenate([self.first[:-1], self.first[-1] + np.cumsum(sizes) - sizes])
-        size = np.concatenate([np.diff(self.first), sizes])
-        order = np.argsort(keys)
-        self.known = keys[order]
-        self.tokens = _gather(np.concatenate([self.tokens, fresh]), start[order], size[order])
-        self.first = np.concatenate([[0], np.cumsum(size[order])])
-        entry = np.searchsorted(self.known, distinct)[which]
-        start, size = self.first[entry], self.first[entry + 1] - self.first[entry]
+        fresh, sizes = self.tokens_of(strings)
+        self.known = np.insert(self.known, near[new], distinct[new])
+        self.place = np.insert(self.place, near[new], np.arange(len(sizes)) + len(self.first) - 1)
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+        self.tokens = np.concatenate([self.tokens, fresh])
+        entry = self.place[np.searchsorted(self.known, distinct)]
+        start, size = self.first[entry][which], (self.first[entry + 1] - self.first[entry])[which]
         total = np.concatenate([[0], np.cumsum(size)])[words.first]
         tokens = _gather(self.tokens, start, size)
         return np.insert(tokens, total[1:], np.uint32(end)), np.diff(total) + 1
 
+    def tokens_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, one after another, and how many each has."""
+        alone = np.fromiter((self.PARTING in w for w in words), bool, len(words))
+        together = [w for w in words if self.PARTING not in w]
+        lines = [f" {self.PARTING} ".join([*together[i : i + LINE], ""]) for i in range(0, len(together), LINE)]
+        found = self._found(lines) if len(self.parting) == 1 else []
+        flat = np.concatenate([np.zeros(0, np.uint32), *(np.array(ids, np.uint32) for ids in found)])
+        parts = np.flatnonzero(flat == self.parting[0]) if found else np.zeros(0, np.int64)
+        if len(parts) != len(together):  # the tokenizer finds the parting word elsewhere too, or has several tokens for it
+            alone[:], flat, parts = True, flat[:0], parts[:0]
+        found = self._found([w for w, a in zip(words, alone.tolist(), strict=True) if a])
+        sizes, start = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[~alone], start[~alone] = np.diff(parts, prepend=-1) - 1, np.concatenate([[0], parts + 1])[: len(parts)]
+        sizes[alone] = [len(ids) for ids in found]
+        start[alone] = len(flat) + np.cumsum(sizes[alone]) - sizes[alone]
+        return _gather(np.concatenate([flat, np.array([t for ids in found for t in ids], np.uint32)]), start, sizes), sizes
+
+    def _found(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for i in range(0, len(texts), WORDS) for e in self.tokenizer.encode_batch_fast(texts[i : i + WORDS], add_special_tokens=False)]
+
 
 def _gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Runs of `values`, one after another."""
@@ -130,7 +154,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int) -> DataFra
         parts = [tokens[upto[a - 1] if a else 0 : upto[b - 1]] for a, b in zip(cuts, cuts[1:], strict=False)]
         split = [[p[i : i + BLOCK] for i in range(0, len(p), BLOCK)] for p in parts]
         flat = [b for s in split for b in s]
-        coded = iter([c for i in range(0, len(flat), BLOCKS) for c in encode(flat[i : i + BLOCKS])])
+        coded = iter([c for i in range(0, len(flat), CODED) for c in encode(flat[i : i + CODED])])
         found = [
             {"part": part, "nth": nth + i, "n_tokens": len(p), "docs": docs[a:b], "lengths": lengths[a:b].tolist(), "blocks": [next(coded) for _ in s]}
             for i, (a, b, p, s) in enumerate(zip(cuts, cuts[1:], parts, split, strict=False))
@@ -140,7 +164,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int) -> DataFra
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, nth = text_encoder(sent.value), TaskContext.get().partitionId(), 0  # partitions are in order of doc_id
         docs, lengths, tokens = [], [], []
-        for batch in slices(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
             found, sizes = encoder.encode(batch.column("text"), end)
             docs += batch.column("doc_id").to_pylist()
             lengths.append(sizes)

@@ -53,3 +53,24 @@ def test_no_documents(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if os.path.exists(path):
         assert read_token_files(write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, 2)).collect() == []
+
+
+def test_words_are_told_apart_in_one_text():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR has no such file")
+    from tokenizers import Tokenizer
+
+    from ledgerlens.llm.token_files import WordTokens
+
+    with open(path, encoding="utf-8") as file:
+        words = WordTokens(file.read())
+    given: list[int] = []
+    found = words._found
+    words._found = lambda texts: given.append(len(texts)) or found(texts)
+    made_up = ["0", "a0b", "́x", "don't", "​", "\xa0", "<|endoftext|>", "０", "00", *(f"w{i}x" for i in range(999))]
+    tokens, sizes = words.tokens_of(made_up)
+    tokenizer = Tokenizer.from_file(path)
+    alone = [tokenizer.encode(w, add_special_tokens=False).ids for w in made_up]
+    assert tokens.tolist() == [t for ids in alone for t in ids] and sizes.tolist() == [len(ids) for ids in alone]
+    assert sum(given) < len(made_up) / 3  # most words share a text with others
